@@ -42,36 +42,49 @@ def _scan(w, lane_series, phi, theta, lane_prefix):
     one-step-ahead state ``(hA, hB)`` for the difference right after the prefix.
     """
     n_lanes = phi.shape[0]
-    phi2 = phi * phi
+    wt_all = np.ascontiguousarray(w.T)
     th2 = theta * theta
-    r = (1.0 + 2.0 * phi * theta + th2) / (1.0 - phi2)
+    one_th2 = 1.0 + th2
+    r = (1.0 + 2.0 * phi * theta + th2) / (1.0 - phi * phi)
     ha = np.zeros(n_lanes)
     hb = np.zeros(n_lanes)
     saa = np.zeros(n_lanes)
     sab = np.zeros(n_lanes)
     sbb = np.zeros(n_lanes)
-    slr = np.zeros(n_lanes)
-    out_ha = np.zeros(n_lanes)
-    out_hb = np.zeros(n_lanes)
-    max_prefix = int(lane_prefix.max()) if n_lanes else 0
-    for t in range(max_prefix):
-        wt = w[lane_series, t]
-        active = lane_prefix > t
+    prod_r = np.ones(n_lanes)
+    log_r = np.zeros(n_lanes)
+    out = np.zeros((7, n_lanes))
+    # Lanes to snapshot after each step, grouped by prefix.
+    order = np.argsort(lane_prefix, kind="stable")
+    bounds = np.searchsorted(lane_prefix[order], np.arange(int(lane_prefix.max()) + 2))
+    for t in range(int(lane_prefix.max()) if n_lanes else 0):
+        wt = wt_all[t].take(lane_series)
         va = wt - ha
         vb = 1.0 - hb
         inv_r = 1.0 / r
-        act = active.astype(np.float64)
-        saa += act * va * va * inv_r
-        sab += act * va * vb * inv_r
-        sbb += act * vb * vb * inv_r
-        slr += act * np.log(r)
-        ha = phi * wt + theta * va * inv_r
-        hb = phi + theta * vb * inv_r
-        r = 1.0 + th2 - th2 * inv_r
-        done = lane_prefix == t + 1
-        out_ha = np.where(done, ha, out_ha)
-        out_hb = np.where(done, hb, out_hb)
-    return saa, sab, sbb, slr, out_ha, out_hb
+        tva = va * inv_r
+        tvb = vb * inv_r
+        saa += va * tva
+        sab += vb * tva
+        sbb += vb * tvb
+        prod_r *= r
+        ha = phi * wt
+        ha += theta * tva
+        hb = phi + theta * tvb
+        r = one_th2 - th2 * inv_r
+        if t % 64 == 63:
+            log_r += np.log(prod_r)
+            prod_r.fill(1.0)
+        lo, hi = bounds[t + 1], bounds[t + 2]
+        if hi > lo:
+            idx = order[lo:hi]
+            out[0, idx] = saa[idx]
+            out[1, idx] = sab[idx]
+            out[2, idx] = sbb[idx]
+            out[3, idx] = log_r[idx] + np.log(prod_r[idx])
+            out[4, idx] = ha[idx]
+            out[5, idx] = hb[idx]
+    return out[0], out[1], out[2], out[3], out[4], out[5]
 
 
 def _concentrated(saa, sab, sbb, slr, m):
@@ -92,11 +105,11 @@ def _at_mu(saa, sab, sbb, slr, m, mu):
 
 
 def _grid(points):
-    g = np.linspace(-0.95, 0.95, points)
-    return np.unique(np.concatenate([g, [-BOUND, 0.0, BOUND]]))
+    """Evenly spaced candidate values spanning the admissible range."""
+    return np.linspace(-BOUND, BOUND, points)
 
 
-def fit(w, prefixes, grid_points=20, iterations=14):
+def fit(w, prefixes, grid_points=40, iterations=12, starts=2):
     """Maximum-likelihood ``(mu, phi, theta)`` for each series and each prefix.
 
     ``w`` is ``(S, m)`` differences; ``prefixes`` is a 1-D array of prefix lengths
@@ -104,8 +117,9 @@ def fit(w, prefixes, grid_points=20, iterations=14):
     theta, sigma2, loglik, h_next`` where ``h_next`` is the one-step-ahead
     prediction of the difference after the prefix, excluding ``mu``.
 
-    Search: a coarse grid scored for all prefixes in one scan, then a shrinking
-    pattern search with a quadratic (Newton) candidate per step, all vectorised.
+    Search: a coarse grid scored for all prefixes in one scan, then, from the best
+    ``starts`` local maxima of the grid, a shrinking pattern search with a
+    quadratic (Newton) candidate per step, all vectorised.
     ``mu`` and ``sigma2`` are always profiled out exactly.
     """
     w = np.asarray(w, dtype=np.float64)
@@ -119,9 +133,12 @@ def fit(w, prefixes, grid_points=20, iterations=14):
     n_grid = gp.shape[0]
 
     # Stage 1: grid, one scan per series and candidate, all prefixes recorded.
-    best_ll = np.full((n_series, n_pref), -np.inf)
-    best_phi = np.zeros((n_series, n_pref))
-    best_theta = np.zeros((n_series, n_pref))
+    # The surface can have several local maxima, so the best ``starts`` local
+    # maxima of the grid are all refined and the best result is kept.
+    n_side = grid.shape[0]
+    starts_phi = np.zeros((n_series, n_pref, starts))
+    starts_theta = np.zeros((n_series, n_pref, starts))
+    starts_ll = np.full((n_series, n_pref, starts), -np.inf)
     lane_series = np.repeat(np.arange(n_series), n_grid)
     lane_phi = np.tile(gp, n_series)
     lane_theta = np.tile(gt, n_series)
@@ -129,22 +146,32 @@ def fit(w, prefixes, grid_points=20, iterations=14):
     for j, m in enumerate(prefixes):
         saa, sab, sbb, slr = (s[:, j] for s in stats)
         ll, _, _ = _concentrated(saa, sab, sbb, slr, float(m))
-        ll = ll.reshape(n_series, n_grid)
-        idx = np.argmax(ll, axis=1)
-        best_ll[:, j] = ll[np.arange(n_series), idx]
-        best_phi[:, j] = gp[idx]
-        best_theta[:, j] = gt[idx]
-
-    # Stage 2: local refinement per (series, prefix).
-    lanes_s = np.repeat(np.arange(n_series), n_pref)
-    lanes_p = np.tile(prefixes, n_series)
-    c_phi = best_phi.ravel().copy()
-    c_th = best_theta.ravel().copy()
-    c_ll = best_ll.ravel().copy()
-    step = np.full(c_phi.shape[0], 0.1)
+        ll = np.where(np.isfinite(ll), ll, -np.inf).reshape(n_series, n_side, n_side)
+        padded = np.pad(ll, ((0, 0), (1, 1), (1, 1)), constant_values=-np.inf)
+        peak = np.ones_like(ll, dtype=bool)
+        for di in (-1, 0, 1):
+            for dj in (-1, 0, 1):
+                if di or dj:
+                    peak &= ll >= padded[:, 1 + di : 1 + di + n_side, 1 + dj : 1 + dj + n_side]
+        ranked = np.where(peak, ll, -np.inf).reshape(n_series, n_grid)
+        top = np.argsort(-ranked, axis=1)[:, :starts]
+        top_ll = np.take_along_axis(ranked, top, axis=1)
+        # Fall back to the best start when there are fewer local maxima.
+        top = np.where(np.isfinite(top_ll), top, top[:, :1])
+        starts_phi[:, j, :] = gp[top]
+        starts_theta[:, j, :] = gt[top]
+        starts_ll[:, j, :] = np.take_along_axis(ll.reshape(n_series, n_grid), top, axis=1)
+
+    # Stage 2: local refinement per (series, prefix, start).
+    lanes_s = np.repeat(np.arange(n_series), n_pref * starts)
+    lanes_p = np.tile(np.repeat(prefixes, starts), n_series)
+    c_phi = starts_phi.ravel().copy()
+    c_th = starts_theta.ravel().copy()
+    c_ll = starts_ll.ravel().copy()
+    step = np.full(c_phi.shape[0], float(grid[1] - grid[0]))
     newton_phi = c_phi.copy()
     newton_th = c_th.copy()
-    offsets = np.array([[0, 0], [1, 0], [-1, 0], [0, 1], [0, -1], [1, 1], [-1, -1]], dtype=np.float64)
+    offsets = np.array([[0, 0], [1, 0], [-1, 0], [0, 1], [0, -1], [1, 1]], dtype=np.float64)
     k = offsets.shape[0] + 1
     n_lanes = c_phi.shape[0]
     for _ in range(iterations):
@@ -165,14 +192,14 @@ def fit(w, prefixes, grid_points=20, iterations=14):
         )
         ll, _, _ = _concentrated(saa, sab, sbb, slr, np.repeat(lanes_p, k).astype(np.float64))
         ll = np.where(np.isfinite(ll), ll, -np.inf).reshape(n_lanes, k)
-        # Quadratic model from the first seven points (centre, axes, one diagonal pair).
-        f0, fxp, fxm, fyp, fym, fpp, fmm = (ll[:, i] for i in range(7))
+        # Quadratic model through the six stencil points (centre, axes, one diagonal).
+        f0, fxp, fxm, fyp, fym, fpp = (ll[:, i] for i in range(6))
         h = step
         gx = (fxp - fxm) / (2 * h)
         gy = (fyp - fym) / (2 * h)
         hxx = (fxp - 2 * f0 + fxm) / (h * h)
         hyy = (fyp - 2 * f0 + fym) / (h * h)
-        hxy = ((fpp + fmm) - (fxp + fxm + fyp + fym) + 2 * f0) / (2 * h * h)
+        hxy = (fpp - f0 - h * (gx + gy) - 0.5 * h * h * (hxx + hyy)) / (h * h)
         det = hxx * hyy - hxy * hxy
         ok = (hxx < 0) & (det > 0) & np.isfinite(det)
         safe_det = np.where(ok, det, 1.0)
@@ -192,6 +219,12 @@ def fit(w, prefixes, grid_points=20, iterations=14):
         step = np.where(idx == 0, step / 4.0, step / 2.0)
         step = np.maximum(step, 1e-7)
 
+    pick = np.argmax(c_ll.reshape(n_series * n_pref, starts), axis=1)
+    rows = np.arange(n_series * n_pref)
+    c_phi = c_phi.reshape(-1, starts)[rows, pick]
+    c_th = c_th.reshape(-1, starts)[rows, pick]
+    lanes_s = np.repeat(np.arange(n_series), n_pref)
+    lanes_p = np.tile(prefixes, n_series)
     saa, sab, sbb, slr, ha, hb = _scan(w, lanes_s, c_phi, c_th, lanes_p)
     ll, mu, sigma2 = _concentrated(saa, sab, sbb, slr, lanes_p.astype(np.float64))
     shape = (n_series, n_pref)
