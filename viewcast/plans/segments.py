@@ -178,3 +178,23 @@ def select_series(spark: SparkSession, data_dir: str, language: str = "en") -> D
 
 
 SELECT_SERIES_SQL = f"WITH {LANGUAGE_SERIES_SQL} SELECT language, day, x AS mean_views FROM series WHERE language = 'en'"
+
+
+# Substring tokens the language filters look for, as the project runs them.
+LANGUAGE_TOKENS = ["en", "ja", "de", "fr", "zh", "ru", "es", "no_lang"]
+
+
+def filter_contains(spark: SparkSession, data_dir: str, tokens: list[str] | None = None) -> DataFrame:
+    """Rows whose page key contains each token (case-sensitive, anywhere in the key).
+
+    Kept as the plain substring filter it is: ``en`` also matches a key such as
+    ``Agent_fr.wikipedia.org``. Segmentation uses the language tag instead.
+    """
+    toks = tokens or LANGUAGE_TOKENS
+    rows = wide_views(spark, data_dir).select("page", F.explode(F.array(*[F.lit(t) for t in toks])).alias("token"))
+    return rows.filter(F.col("page").contains(F.col("token"))).select("token", "page")
+
+
+FILTER_CONTAINS_SQL = """
+SELECT token, page FROM wide_views, (SELECT unnest(['en', 'ja', 'de', 'fr', 'zh', 'ru', 'es', 'no_lang']) AS token)
+WHERE contains(page, token)"""
