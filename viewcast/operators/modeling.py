@@ -39,12 +39,17 @@ def _run(series, keys, partitions, fields, kernel, chunk=DEFAULT_CHUNK):
 
     def run(batches):
         for pdf in batches:
-            for start in range(0, len(pdf), chunk):
-                part = pdf.iloc[start : start + chunk]
-                mat = np.array([np.asarray(v, dtype=np.float64) for v in part["values"]], dtype=np.float64)
-                out = kernel(part[keys].reset_index(drop=True), mat)
-                if len(out):
-                    yield out[cols]
+            arrays = [np.asarray(v, dtype=np.float64) for v in pdf["values"]]
+            lengths = np.array([a.shape[0] for a in arrays])
+            # Series of one length form a matrix; other lengths are run apart.
+            for n in np.unique(lengths):
+                rows = np.flatnonzero(lengths == n)
+                for start in range(0, len(rows), chunk):
+                    sel = rows[start : start + chunk]
+                    mat = np.stack([arrays[i] for i in sel]) if n else np.zeros((len(sel), 0))
+                    out = kernel(pdf[keys].iloc[sel].reset_index(drop=True), mat)
+                    if len(out):
+                        yield out[cols]
 
     return src.mapInPandas(run, schema)
 
