@@ -17,7 +17,7 @@ def _cases():
         for name in dir(mod):
             if name.endswith("_SQL") and name.isupper():
                 fn = getattr(mod, name[:-4].lower(), None)
-                if fn is not None:
+                if fn is not None and fn.__module__ == mod.__name__:
                     yield pytest.param(fn, getattr(mod, name), id=name[:-4].lower())
 
 
