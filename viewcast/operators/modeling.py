@@ -24,9 +24,16 @@ Z_95 = 1.959964
 
 
 def _prepare(series: DataFrame, keys: list[str], partitions: int | None) -> DataFrame:
+    """Spreads the series over ``partitions`` tasks for the numerical stage.
+
+    The series usually come out of an aggregation already hash-partitioned by key;
+    adaptive execution would then merge those small partitions into one task and
+    run every fit serially. Repartitioning on a hash of the key, with an explicit
+    count, is a separate exchange that adaptive execution keeps as asked.
+    """
     src = series.select(*keys, "values")
     if partitions:
-        src = src.repartition(int(partitions), *keys)
+        src = src.repartition(int(partitions), F.xxhash64(*keys))
     return src
 
 

@@ -101,7 +101,9 @@ def arima_fixed_params(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _language_backtest(spark, data_dir, params=None, languages=None):
     days = _days(spark, data_dir)
-    bt = M.walk_forward(_language_arrays(spark, data_dir, languages), K, TEST_SIZE, params=params)
+    bt = M.walk_forward(
+        _language_arrays(spark, data_dir, languages), K, TEST_SIZE, params=params, partitions=default_partitions(spark)
+    )
     return bt.select("language", day_at(days, F.col("t")).alias("day"), "t", "actual", "forecast", "ape", "status")
 
 
@@ -131,7 +133,7 @@ def forecast_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
     wide = wide_views(spark, data_dir)
     series = materialize(language_long(wide, value="actual"))
     arrays = long_to_arrays(series, K, "actual")
-    bt = M.walk_forward(arrays, K, TEST_SIZE).select("language", "t", "forecast")
+    bt = M.walk_forward(arrays, K, TEST_SIZE, partitions=default_partitions(spark)).select("language", "t", "forecast")
     scored = bt.select("language").distinct()
     last = F.max("t").over(Window.partitionBy(*K))
     joined = series.join(scored, K, "left_semi").join(bt, K + ["t"], "left")
@@ -174,7 +176,7 @@ def language_forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "theta",
         F.exp("forecast_log").alias("forecast_views"),
     )
-    acc = M.mape(M.walk_forward(series, K, TEST_SIZE), K).select(
+    acc = M.mape(M.walk_forward(series, K, TEST_SIZE, partitions=default_partitions(spark)), K).select(
         "language", "mape", (F.lit(100.0) - F.col("mape")).alias("accuracy")
     )
     base = series.select("language")
