@@ -109,7 +109,7 @@ def _grid(points):
     return np.linspace(-BOUND, BOUND, points)
 
 
-def fit(w, prefixes, grid_points=40, iterations=12, starts=2):
+def fit(w, prefixes, grid_points=40, iterations=12, starts=2, margin=3.0):
     """Maximum-likelihood ``(mu, phi, theta)`` for each series and each prefix.
 
     ``w`` is ``(S, m)`` differences; ``prefixes`` is a 1-D array of prefix lengths
@@ -162,12 +162,23 @@ def fit(w, prefixes, grid_points=40, iterations=12, starts=2):
         starts_theta[:, j, :] = gt[top]
         starts_ll[:, j, :] = np.take_along_axis(ll.reshape(n_series, n_grid), top, axis=1)
 
-    # Stage 2: local refinement per (series, prefix, start).
-    lanes_s = np.repeat(np.arange(n_series), n_pref * starts)
-    lanes_p = np.tile(np.repeat(prefixes, starts), n_series)
-    c_phi = starts_phi.ravel().copy()
-    c_th = starts_theta.ravel().copy()
-    c_ll = starts_ll.ravel().copy()
+    # Stage 2: local refinement per (series, prefix, start). A further start is
+    # refined only when it is a distinct grid peak within ``margin`` of the best.
+    all_s = np.repeat(np.arange(n_series), n_pref * starts)
+    all_p = np.tile(np.repeat(prefixes, starts), n_series)
+    all_phi = starts_phi.ravel().copy()
+    all_th = starts_theta.ravel().copy()
+    all_ll = starts_ll.ravel().copy()
+    first_ll = np.repeat(starts_ll[:, :, 0].ravel(), starts)
+    first_phi = np.repeat(starts_phi[:, :, 0].ravel(), starts)
+    first_th = np.repeat(starts_theta[:, :, 0].ravel(), starts)
+    rank = np.tile(np.arange(starts), n_series * n_pref)
+    use = (rank == 0) | (
+        np.isfinite(all_ll) & (all_ll >= first_ll - margin) & ((all_phi != first_phi) | (all_th != first_th))
+    )
+    sel = np.flatnonzero(use)
+    lanes_s, lanes_p = all_s[sel], all_p[sel]
+    c_phi, c_th, c_ll = all_phi[sel], all_th[sel], all_ll[sel]
     step = np.full(c_phi.shape[0], float(grid[1] - grid[0]))
     newton_phi = c_phi.copy()
     newton_th = c_th.copy()
@@ -219,10 +230,14 @@ def fit(w, prefixes, grid_points=40, iterations=12, starts=2):
         step = np.where(idx == 0, step / 4.0, step / 2.0)
         step = np.maximum(step, 1e-7)
 
-    pick = np.argmax(c_ll.reshape(n_series * n_pref, starts), axis=1)
+    all_ll = np.full(all_ll.shape[0], -np.inf)
+    all_ll[sel] = c_ll
+    all_phi[sel] = c_phi
+    all_th[sel] = c_th
+    pick = np.argmax(all_ll.reshape(n_series * n_pref, starts), axis=1)
     rows = np.arange(n_series * n_pref)
-    c_phi = c_phi.reshape(-1, starts)[rows, pick]
-    c_th = c_th.reshape(-1, starts)[rows, pick]
+    c_phi = all_phi.reshape(-1, starts)[rows, pick]
+    c_th = all_th.reshape(-1, starts)[rows, pick]
     lanes_s = np.repeat(np.arange(n_series), n_pref)
     lanes_p = np.tile(prefixes, n_series)
     saa, sab, sbb, slr, ha, hb = _scan(w, lanes_s, c_phi, c_th, lanes_p)

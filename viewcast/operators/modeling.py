@@ -235,7 +235,7 @@ def arima_fit(
     keys: list[str],
     log_offset: float = 0.0,
     partitions: int | None = None,
-    chunk: int = DEFAULT_CHUNK,
+    chunk: int = 16,
 ) -> DataFrame:
     """Maximum-likelihood ARIMA(1,1,1) with drift on ``ln(x + log_offset)``.
 
@@ -467,7 +467,7 @@ def walk_forward(
     params: tuple[float, float, float] | None = None,
     require_positive: bool = True,
     partitions: int | None = None,
-    chunk: int = 64,
+    chunk: int = 12,
 ) -> DataFrame:
     """One-step-ahead walk-forward backtest over the last ``test_size`` days.
 
