@@ -13,7 +13,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -539,3 +539,26 @@ def mape(backtest: DataFrame, keys: list[str]) -> DataFrame:
         F.count("ape").alias("n_scored"),
         F.count_if((F.col("status") == "failed") | F.col("forecast").isNull()).alias("n_failed"),
     )
+
+
+def forecast_overlay(series: DataFrame, backtest: DataFrame, keys: list[str], test_size: int = 100, test_only: bool = False) -> DataFrame:
+    """Aligns backtest forecasts with the actual series by ``t``.
+
+    ``series`` is long form ``(keys..., day, t, actual)``; ``backtest`` has
+    ``(keys..., t, forecast)``. Every day of every backtested series is kept (or
+    only the test days with ``test_only``), with ``split`` marking the last
+    ``test_size`` days of each series.
+    """
+    fc = backtest.select(*keys, "t", "forecast")
+    scored = fc.select(*keys).distinct()
+    last = F.max("t").over(Window.partitionBy(*keys))
+    base = series.join(scored, keys, "left_semi")
+    joined = base.join(fc, keys + ["t"], "inner" if test_only else "left")
+    return joined.select(
+        *keys,
+        "day",
+        "t",
+        "actual",
+        "forecast",
+        F.when(F.col("t") > last - test_size, F.lit("test")).otherwise(F.lit("train")).alias("split"),
+    )

@@ -99,10 +99,15 @@ def arima_fixed_params(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _language_backtest(spark, data_dir, params=None, languages=None):
+def _language_backtest(spark, data_dir, params=None, languages=None, require_positive=True):
     days = _days(spark, data_dir)
     bt = M.walk_forward(
-        _language_arrays(spark, data_dir, languages), K, TEST_SIZE, params=params, partitions=default_partitions(spark)
+        _language_arrays(spark, data_dir, languages),
+        K,
+        TEST_SIZE,
+        params=params,
+        require_positive=require_positive,
+        partitions=default_partitions(spark),
     )
     return bt.select("language", day_at(days, F.col("t")).alias("day"), "t", "actual", "forecast", "ape", "status")
 
@@ -130,21 +135,10 @@ def mape_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backtest forecasts aligned with the actual daily means over the full history."""
-    wide = wide_views(spark, data_dir)
-    series = materialize(language_long(wide, value="actual"))
+    series = materialize(language_long(wide_views(spark, data_dir), value="actual"))
     arrays = long_to_arrays(series, K, "actual")
-    bt = M.walk_forward(arrays, K, TEST_SIZE, partitions=default_partitions(spark)).select("language", "t", "forecast")
-    scored = bt.select("language").distinct()
-    last = F.max("t").over(Window.partitionBy(*K))
-    joined = series.join(scored, K, "left_semi").join(bt, K + ["t"], "left")
-    return joined.select(
-        "language",
-        "day",
-        "t",
-        "actual",
-        "forecast",
-        F.when(F.col("t") > last - TEST_SIZE, F.lit("test")).otherwise(F.lit("train")).alias("split"),
-    )
+    bt = M.walk_forward(arrays, K, TEST_SIZE, partitions=default_partitions(spark))
+    return M.forecast_overlay(series, bt, K, TEST_SIZE)
 
 
 def compare_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,8 +149,12 @@ def compare_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_forecast_accuracy(spark: SparkSession, data_dir: str, languages=("en", "es", "zh")) -> DataFrame:
     """End to end for English, Spanish and Chinese: daily means, 100-day
-    walk-forward backtests with a refit per day, mean error and accuracy."""
-    m = M.mape(_language_backtest(spark, data_dir, languages=list(languages)), K)
+    walk-forward backtests with a refit per day, mean error and accuracy.
+
+    Every language with rows is scored; a test day whose history holds a day with
+    no views cannot be fitted on the log scale and counts as failed.
+    """
+    m = M.mape(_language_backtest(spark, data_dir, languages=list(languages), require_positive=False), K)
     return m.select("language", "mape", (F.lit(100.0) - F.col("mape")).alias("accuracy"), "n_scored", "n_failed")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from viewcast.operators.series import quote
 from viewcast.plans.common import hourly_views, output_dir, wide_views
-from viewcast.sources.wide import day_columns, read_wide_csv, to_long as unpivot_days
+from viewcast.sources.wide import fill_nulls, read_wide_csv, to_long as unpivot_days
 
 
 def column_types_frame(df: DataFrame) -> DataFrame:
@@ -127,8 +127,5 @@ def read_wide_csv_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     path = output_dir(spark, "read_wide_csv_inferred", data_dir)
     wide_views(spark, data_dir).write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
-    back = read_wide_csv(spark, path)
-    days = day_columns(back)
-    cast = back.selectExpr("page", *[f"CAST({quote(c)} AS DOUBLE) AS {quote(c)}" for c, _ in days])
-    return cast.na.fill(0.0)
+    return fill_nulls(read_wide_csv(spark, path))
 

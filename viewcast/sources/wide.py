@@ -86,3 +86,14 @@ def to_long(wide: DataFrame, key: str = "page", value: str = "views") -> DataFra
     stacked = cast.unpivot([key], [n for n, _ in days], "day_name", value)
     day = F.to_date(F.regexp_replace(F.regexp_replace("day_name", "^d_", ""), "_", "-"))
     return stacked.select(F.col(key), day.alias("day"), F.col(value))
+
+
+def fill_nulls(wide: DataFrame, value: float = 0.0, key: str = "page") -> DataFrame:
+    """Zero-fills (or ``value``-fills) every day column; the key is untouched.
+
+    Day columns are cast to double first: an all-empty column inferred from text
+    is a string column, which a plain numeric fill would skip.
+    """
+    days = day_columns(wide, key)
+    cast = wide.selectExpr(_quote(key), *[f"CAST({_quote(n)} AS DOUBLE) AS {_quote(n)}" for n, _ in days])
+    return cast.na.fill(float(value), subset=[n for n, _ in days])
