@@ -1,4 +1,4 @@
-"""Every plan with reference SQL returns what its SQL states, on the small tables
+"""Every plan with a DuckDB statement of its result returns exactly that, on the small tables
 and on the copy with nulls, repeated rows and repeated keys."""
 
 import os
@@ -30,7 +30,7 @@ def _dirs():
 
 @pytest.mark.parametrize("folder", _dirs())
 @pytest.mark.parametrize("fn,sql", list(_cases()))
-def test_matches_reference_sql(spark, folder, fn, sql):
+def test_matches_duckdb_sql(spark, folder, fn, sql):
     data_dir = os.path.join(data_root(), folder)
     actual = fn(spark, data_dir).toPandas()
     expected = duckdb_frame(data_dir, sql)

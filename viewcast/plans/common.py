@@ -41,7 +41,7 @@ def output_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     return f"{base.rstrip('/')}/viewcast/{job}/{tag}"
 
 
-# DuckDB fragments used by the reference SQL of the plans.
+# DuckDB fragments shared by the SQL statements that state what the plans return.
 SQL_LANGUAGE = "coalesce(nullif(regexp_extract(page, '(?s)([a-z]{2}).wikipedia.org', 1), ''), 'no_lang')"
 SQL_MODELLED = "('en', 'fr', 'zh', 'de', 'es', 'ja', 'ru', 'no_lang')"
 SQL_DAY = "strptime(substr(col, 3), '%Y_%m_%d')::DATE"
