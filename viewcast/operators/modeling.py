@@ -19,7 +19,9 @@ from pyspark.sql import types as T
 
 from viewcast.functions import arima, correlogram, unitroot
 
-DEFAULT_CHUNK = 128
+DEFAULT_CHUNK = 64
+# Model fits scan many lanes per series; small chunks keep the lane arrays in cache.
+FIT_CHUNK = 16
 Z_95 = 1.959964
 
 
@@ -235,7 +237,7 @@ def arima_fit(
     keys: list[str],
     log_offset: float = 0.0,
     partitions: int | None = None,
-    chunk: int = 16,
+    chunk: int = FIT_CHUNK,
 ) -> DataFrame:
     """Maximum-likelihood ARIMA(1,1,1) with drift on ``ln(x + log_offset)``.
 
@@ -344,7 +346,7 @@ def arima_fitted(
         rows["resid"] = ev["resid"].ravel()
         return rows
 
-    return _run(series, keys, partitions, FITTED_FIELDS, kernel)
+    return _run(series, keys, partitions, FITTED_FIELDS, kernel, FIT_CHUNK)
 
 
 SUMMARY_FIELDS = [
@@ -447,7 +449,7 @@ def arima_summary(
         rows["ma_root"] = _nullable(np.repeat(ma_root, 3), np.ones(len(rows), bool))
         return rows
 
-    return _run(series, keys, partitions, SUMMARY_FIELDS, kernel)
+    return _run(series, keys, partitions, SUMMARY_FIELDS, kernel, FIT_CHUNK)
 
 
 BACKTEST_FIELDS = [

@@ -246,3 +246,10 @@ def page_backtest_at_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     path = output_dir(spark, "page_backtest_at_scale", data_dir)
     page_backtest_scores(spark, data_dir).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def page_arima_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coefficient table (estimate, standard error, z, p-value, 95% interval) and
+    fit criteria of every page's model at once, to screen pages whose drift or
+    dynamics are significant."""
+    return M.arima_summary(_page_arrays(spark, data_dir), P, log_offset=1.0, partitions=default_partitions(spark))
