@@ -28,7 +28,9 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     if checkpoint_dir(df.sparkSession):
         return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    cached.count()
+    return cached
 
 
 def default_partitions(spark: SparkSession) -> int:
