@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from viewcast.operators import modeling as M
 from viewcast.operators.series import language_series, page_series
 from viewcast.plans.common import wide_views
+from viewcast.plans.segments import LANGUAGE_SERIES_SQL
 from viewcast.session import default_partitions
 
 K = ["language"]
@@ -86,6 +87,19 @@ def acf(spark: SparkSession, data_dir: str) -> DataFrame:
     return _language_correlogram(spark, data_dir).select("language", "lag", "acf")
 
 
+ACF_SQL = f"""WITH {LANGUAGE_SERIES_SQL},
+positive AS (SELECT language FROM series GROUP BY language HAVING min(x) > 0),
+lg AS (SELECT language, t, ln(x) AS y FROM series WHERE language IN (SELECT language FROM positive)),
+wd AS (SELECT * FROM (SELECT language, t, y - lag(y) OVER (PARTITION BY language ORDER BY t) AS w FROM lg) WHERE t >= 1),
+varying AS (SELECT language FROM wd GROUP BY language HAVING max(w) > min(w)),
+u AS (SELECT language, t, w - avg(w) OVER (PARTITION BY language) AS u FROM wd WHERE language IN (SELECT language FROM varying)),
+lags AS (SELECT unnest(range(0, 31)) AS lag),
+s AS (SELECT a.language, l.lag, sum(a.u * b.u) AS s
+      FROM u a CROSS JOIN lags l JOIN u b ON b.language = a.language AND b.t = a.t + l.lag GROUP BY ALL)
+SELECT s.language, s.lag::INTEGER AS lag, s.s / z.s AS acf
+FROM s JOIN s z ON z.language = s.language AND z.lag = 0"""
+
+
 def pacf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Partial autocorrelation (adjusted Yule-Walker), lags 0..30."""
     return _language_correlogram(spark, data_dir).select("language", "lag", "pacf")

@@ -28,6 +28,13 @@ def column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_types_frame(wide_views(spark, data_dir))
 
 
+COLUMN_TYPES_SQL = """
+SELECT column_index::INTEGER AS position, column_name AS "column",
+  CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'DOUBLE' THEN 'double' WHEN 'BIGINT' THEN 'bigint'
+    WHEN 'INTEGER' THEN 'int' ELSE lower(data_type) END AS data_type
+FROM duckdb_columns() WHERE table_name = 'wide_views'"""
+
+
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count (a metadata-only count on Parquet) and column count."""
     wide = wide_views(spark, data_dir)
