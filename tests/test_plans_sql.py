@@ -7,9 +7,9 @@ import pytest
 
 from conftest import data_root
 from helpers import assert_frames_match, duckdb_frame
-from viewcast.plans import diagnostics, feed, profile, segments, store, transforms
+from viewcast.plans import diagnostics, feed, forecasting, profile, segments, store, transforms
 
-MODULES = [segments, transforms, profile, store, feed, diagnostics]
+MODULES = [segments, transforms, profile, store, feed, diagnostics, forecasting]
 
 
 def _cases():

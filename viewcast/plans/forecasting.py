@@ -16,6 +16,7 @@ from viewcast.operators import modeling as M
 from viewcast.operators.series import language_long, language_series, long_to_arrays, page_series
 from viewcast.plans.common import output_dir, wide_views
 from viewcast.plans.diagnostics import stationarity_report_frame
+from viewcast.plans.segments import LANGUAGE_SERIES_SQL
 from viewcast.session import default_partitions, materialize
 from viewcast.sources.wide import day_at, day_columns
 
@@ -99,6 +100,44 @@ def arima_fixed_params(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# The innovations recursion at fixed (mu, phi, theta) = (0.001, 0.5, 0.3), one step
+# per day, as a recursive query: h_(t+1) = phi z_t + theta v_t / r_t with z = w - mu.
+FIXED_RECURSION_SQL = f"""WITH RECURSIVE {LANGUAGE_SERIES_SQL},
+positive AS (SELECT language FROM series GROUP BY language HAVING min(x) > 0),
+lg AS (SELECT language, t, x, ln(x) AS y FROM series WHERE language IN (SELECT language FROM positive)),
+wd AS (SELECT * FROM (SELECT language, t, x, y, y - lag(y) OVER (PARTITION BY language ORDER BY t) AS w FROM lg) WHERE t >= 1),
+rec AS (
+  SELECT language, t, w - 0.001 AS z, w - 0.001 AS v, (1 + 2 * 0.5 * 0.3 + 0.09) / (1 - 0.25) AS r,
+         (w - 0.001) * (w - 0.001) / ((1 + 2 * 0.5 * 0.3 + 0.09) / (1 - 0.25)) AS svr,
+         ln((1 + 2 * 0.5 * 0.3 + 0.09) / (1 - 0.25)) AS slr, (w - 0.001) * (w - 0.001) AS rss
+  FROM wd WHERE t = 1
+  UNION ALL
+  SELECT n.language, n.t, n.w - 0.001,
+         (n.w - 0.001) - (0.5 * c.z + 0.3 * c.v / c.r),
+         1 + 0.09 - 0.09 / c.r,
+         c.svr + power((n.w - 0.001) - (0.5 * c.z + 0.3 * c.v / c.r), 2) / (1 + 0.09 - 0.09 / c.r),
+         c.slr + ln(1 + 0.09 - 0.09 / c.r),
+         c.rss + power((n.w - 0.001) - (0.5 * c.z + 0.3 * c.v / c.r), 2)
+  FROM rec c JOIN wd n ON n.language = c.language AND n.t = c.t + 1),
+steps AS (SELECT r.*, 0.5 * r.z + 0.3 * r.v / r.r AS h_next, d.y FROM rec r JOIN wd d USING (language, t))"""
+
+ARIMA_FIXED_PARAMS_SQL = FIXED_RECURSION_SQL + """,
+last AS (SELECT * FROM steps WHERE (language, t) IN (SELECT (language, max(t)) FROM steps GROUP BY language)),
+scored AS (SELECT language, svr / t AS sigma2, -(t / 2.0) * (ln(2 * pi() * svr / t) + 1) - 0.5 * slr AS loglik,
+                  rss, y + 0.001 + h_next AS forecast_log FROM last)
+SELECT s.language, sigma2, loglik, rss, forecast_log, exp(forecast_log) AS forecast_views,
+       CASE WHEN sigma2 IS NULL THEN 'invalid_input' ELSE 'ok' END AS status
+FROM (SELECT DISTINCT language FROM series) s LEFT JOIN scored USING (language)"""
+
+WALK_FORWARD_FIXED_PARAMS_SQL = FIXED_RECURSION_SQL + """,
+fc AS (SELECT language, t + 1 AS t, exp(y + 0.001 + h_next) AS forecast FROM steps),
+last AS (SELECT language, max(t) AS last_t FROM series GROUP BY language)
+SELECT s.language, s.day, s.t, s.x AS actual, f.forecast,
+       CASE WHEN s.x <> 0 THEN 100 * abs(f.forecast - s.x) / s.x END AS ape, 'ok' AS status
+FROM series s JOIN fc f USING (language, t) JOIN last l USING (language)
+WHERE s.t > l.last_t - 100"""
+
+
 def _language_backtest(spark, data_dir, params=None, languages=None, require_positive=True):
     days = _days(spark, data_dir)
     bt = M.walk_forward(
