@@ -15,16 +15,22 @@ def _ordered(keys: list[str]):
     return Window.partitionBy(*keys).orderBy("t")
 
 
+def _complete(keys: list[str], window: int) -> Column:
+    """True once ``window`` rows of the series have been seen: a running counter,
+    cheaper than counting inside the sliding frame. Series here hold no NULLs."""
+    return F.row_number().over(_ordered(keys)) >= window
+
+
 def rolling_mean(col: str, keys: list[str], window: int = 22) -> Column:
     """Trailing mean over ``t-window+1 .. t``; NULL until the window is complete."""
     frame = _ordered(keys).rowsBetween(-(window - 1), 0)
-    return F.when(F.count(col).over(frame) == window, F.avg(col).over(frame))
+    return F.when(_complete(keys, window), F.avg(col).over(frame))
 
 
 def rolling_std(col: str, keys: list[str], window: int = 12) -> Column:
     """Trailing sample standard deviation (divisor n - 1); NULL until complete."""
     frame = _ordered(keys).rowsBetween(-(window - 1), 0)
-    return F.when(F.count(col).over(frame) == window, F.stddev_samp(col).over(frame))
+    return F.when(_complete(keys, window), F.stddev_samp(col).over(frame))
 
 
 def difference(col: str, keys: list[str]) -> Column:
