@@ -134,3 +134,24 @@ def test_pacf_matches_toeplitz_solves(x):
         mat = g[np.abs(np.subtract.outer(np.arange(k), np.arange(k)))]
         sol = np.linalg.solve(mat, g[1 : k + 1])
         assert p[k] == pytest.approx(sol[-1], abs=1e-10)
+
+
+def test_fit_reaches_dense_grid_maximum_near_the_bound():
+    """A near non-invertible MA part puts the maximum on a narrow ridge close to
+    theta = -1; the fit must be at least as good as every point of a dense grid."""
+    s = 7
+    e = []
+    for _ in range(549):
+        s = 48271 * s % 2147483647
+        e.append(s / 2147483647 - 0.5)
+    e = np.array(e)
+    w = np.zeros(548)
+    for t in range(1, 548):
+        w[t] = 0.3 * w[t - 1] + e[t] - 0.97 * e[t - 1]
+    w = w[None, :] * 0.1
+    fit = arima.fit(w, np.array([548]))
+    grid = np.linspace(-0.999, 0.999, 150)
+    gp, gt = np.meshgrid(grid, grid, indexing="ij")
+    stats = arima._scan_prefixes(w, np.zeros(gp.size, dtype=int), gp.ravel(), gt.ravel(), np.array([548]))
+    ll, _, _ = arima._concentrated(*(v[:, 0] for v in stats), 548.0)
+    assert fit["loglik"][0, 0] >= np.nanmax(ll) - 1e-9

@@ -109,7 +109,7 @@ def _grid(points):
     return np.linspace(-BOUND, BOUND, points)
 
 
-def fit(w, prefixes, grid_points=40, iterations=12, starts=2, margin=3.0):
+def fit(w, prefixes, grid_points=40, iterations=14, starts=2, margin=3.0):
     """Maximum-likelihood ``(mu, phi, theta)`` for each series and each prefix.
 
     ``w`` is ``(S, m)`` differences; ``prefixes`` is a 1-D array of prefix lengths
@@ -182,14 +182,21 @@ def fit(w, prefixes, grid_points=40, iterations=12, starts=2, margin=3.0):
     step = np.full(c_phi.shape[0], float(grid[1] - grid[0]))
     newton_phi = c_phi.copy()
     newton_th = c_th.copy()
-    offsets = np.array([[0, 0], [1, 0], [-1, 0], [0, 1], [0, -1], [1, 1]], dtype=np.float64)
-    k = offsets.shape[0] + 1
+    k = 7
     n_lanes = c_phi.shape[0]
+    rows = np.arange(n_lanes)
     for _ in range(iterations):
+        # Stencil in units of ``step`` around the best point: centre, two points per
+        # axis and one diagonal. At a bound the axis points go inward only, so the
+        # centre stays on the bound and the model along the bound is exact.
+        a1, a2 = _axis_offsets(c_phi, step)
+        b1, b2 = _axis_offsets(c_th, step)
+        off_u = np.stack([np.zeros(n_lanes), a1, a2, np.zeros(n_lanes), np.zeros(n_lanes), a1], axis=1)
+        off_v = np.stack([np.zeros(n_lanes), np.zeros(n_lanes), np.zeros(n_lanes), b1, b2, b1], axis=1)
         cand_phi = np.empty((n_lanes, k))
         cand_th = np.empty((n_lanes, k))
-        cand_phi[:, :-1] = c_phi[:, None] + step[:, None] * offsets[None, :, 0]
-        cand_th[:, :-1] = c_th[:, None] + step[:, None] * offsets[None, :, 1]
+        cand_phi[:, :-1] = c_phi[:, None] + step[:, None] * off_u
+        cand_th[:, :-1] = c_th[:, None] + step[:, None] * off_v
         cand_phi[:, -1] = newton_phi
         cand_th[:, -1] = newton_th
         cand_phi = np.clip(cand_phi, -BOUND, BOUND)
@@ -203,31 +210,18 @@ def fit(w, prefixes, grid_points=40, iterations=12, starts=2, margin=3.0):
         )
         ll, _, _ = _concentrated(saa, sab, sbb, slr, np.repeat(lanes_p, k).astype(np.float64))
         ll = np.where(np.isfinite(ll), ll, -np.inf).reshape(n_lanes, k)
-        # Quadratic model through the six stencil points (centre, axes, one diagonal).
-        f0, fxp, fxm, fyp, fym, fpp = (ll[:, i] for i in range(6))
-        h = step
-        gx = (fxp - fxm) / (2 * h)
-        gy = (fyp - fym) / (2 * h)
-        hxx = (fxp - 2 * f0 + fxm) / (h * h)
-        hyy = (fyp - 2 * f0 + fym) / (h * h)
-        hxy = (fpp - f0 - h * (gx + gy) - 0.5 * h * h * (hxx + hyy)) / (h * h)
-        det = hxx * hyy - hxy * hxy
-        ok = (hxx < 0) & (det > 0) & np.isfinite(det)
-        safe_det = np.where(ok, det, 1.0)
-        dx = -(hyy * gx - hxy * gy) / safe_det
-        dy = -(-hxy * gx + hxx * gy) / safe_det
-        lim = 4 * h
-        dx = np.clip(np.where(ok, dx, 0.0), -lim, lim)
-        dy = np.clip(np.where(ok, dy, 0.0), -lim, lim)
+        du, dv = _quadratic_step(ll[:, :6], off_u, off_v, c_phi, c_th, step)
         idx = np.argmax(ll, axis=1)
-        top = ll[np.arange(n_lanes), idx]
+        top = ll[rows, idx]
         better = top > c_ll
-        c_phi = np.where(better, cand_phi[np.arange(n_lanes), idx], c_phi)
-        c_th = np.where(better, cand_th[np.arange(n_lanes), idx], c_th)
+        newton_phi = np.clip(c_phi + step * du, -BOUND, BOUND)
+        newton_th = np.clip(c_th + step * dv, -BOUND, BOUND)
+        c_phi = np.where(better, cand_phi[rows, idx], c_phi)
+        c_th = np.where(better, cand_th[rows, idx], c_th)
         c_ll = np.where(better, top, c_ll)
-        newton_phi = np.clip(cand_phi[:, 0] + dx, -BOUND, BOUND)
-        newton_th = np.clip(cand_th[:, 0] + dy, -BOUND, BOUND)
-        step = np.where(idx == 0, step / 4.0, step / 2.0)
+        # Shrink only when the centre is still the best point; while some stencil or
+        # Newton point improves, keep the step so narrow ridges can be followed.
+        step = np.where(better, step, step / 3.0)
         step = np.maximum(step, 1e-7)
 
     all_ll = np.full(all_ll.shape[0], -np.inf)
@@ -253,6 +247,51 @@ def fit(w, prefixes, grid_points=40, iterations=12, starts=2, margin=3.0):
     }
 
 
+def _axis_offsets(c, step):
+    """Two stencil offsets (in units of ``step``) along one axis: ``+1, -1`` inside,
+    ``-1, -2`` at the upper bound and ``+1, +2`` at the lower bound."""
+    up = c + step > BOUND
+    down = c - step < -BOUND
+    o1 = np.where(up, -1.0, 1.0)
+    o2 = np.where(up, -2.0, np.where(down, 2.0, -1.0))
+    return o1, o2
+
+
+def _quadratic_step(f, off_u, off_v, c_phi, c_th, step):
+    """Maximiser of the quadratic through six stencil values, within the bounds.
+
+    Fits ``f = a + b u + c v + d u^2 + e v^2 + g u v`` exactly, then takes the
+    Newton point; if that leaves the box, the coordinate is held at the bound and
+    the other one is optimised along it. Returns offsets in units of ``step``
+    (zero where the model is not concave).
+    """
+    ones = np.ones_like(off_u)
+    design = np.stack([ones, off_u, off_v, off_u**2, off_v**2, off_u * off_v], axis=2)
+    finite = np.all(np.isfinite(f), axis=1)
+    rhs = np.where(finite[:, None], f, 0.0)
+    coef = np.linalg.solve(design, rhs[..., None])[..., 0]
+    _, b, c, d, e, g = (coef[:, i] for i in range(6))
+    det = 4 * d * e - g * g
+    concave = finite & (d < 0) & (e < 0) & (det > 0)
+    safe = np.where(concave, det, 1.0)
+    u = np.where(concave, (-2 * e * b + g * c) / safe, 0.0)
+    v = np.where(concave, (-2 * d * c + g * b) / safe, 0.0)
+    u_lo, u_hi = (-BOUND - c_phi) / step, (BOUND - c_phi) / step
+    v_lo, v_hi = (-BOUND - c_th) / step, (BOUND - c_th) / step
+    out_u = (u < u_lo) | (u > u_hi)
+    out_v = (v < v_lo) | (v > v_hi)
+    # Hold theta at its bound and optimise phi along it, or the other way round.
+    v_b = np.clip(v, v_lo, v_hi)
+    u_along = np.where(d < 0, -(b + g * v_b) / np.where(d < 0, 2 * d, 1.0), 0.0)
+    u_b = np.clip(u, u_lo, u_hi)
+    v_along = np.where(e < 0, -(c + g * u_b) / np.where(e < 0, 2 * e, 1.0), 0.0)
+    u = np.where(out_v & ~out_u, u_along, np.where(out_u & ~out_v, u_b, u))
+    v = np.where(out_v & ~out_u, v_b, np.where(out_u & ~out_v, v_along, v))
+    u = np.clip(u, np.maximum(u_lo, -4.0), np.minimum(u_hi, 4.0))
+    v = np.clip(v, np.maximum(v_lo, -4.0), np.minimum(v_hi, 4.0))
+    return np.where(concave, u, 0.0), np.where(concave, v, 0.0)
+
+
 def _scan_prefixes(w, lane_series, phi, theta, prefixes):
     """Like ``_scan`` but records the running sums at every prefix in ``prefixes``.
 
