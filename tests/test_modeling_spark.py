@@ -68,3 +68,15 @@ def test_partitioning_does_not_change_results(spark, series):
     a = {r.key: r.statistic for r in M.adf_test(series, ["key"]).collect()}
     b = {r.key: r.statistic for r in M.adf_test(series, ["key"], partitions=3).collect()}
     assert a == b
+
+
+def test_in_task_scores_equal_scored_rows(spark, series):
+    sub = series.filter(F.col("key").isin("good", "constant"))
+    rows = M.mape(M.walk_forward(sub, ["key"], 100, log_offset=1.0, require_positive=False), ["key"])
+    direct = M.walk_forward_scores(sub, ["key"], 100, log_offset=1.0, require_positive=False)
+    a = {r.key: (r.n_scored, r.n_failed, r.mape) for r in rows.collect()}
+    b = {r.key: (r.n_scored, r.n_failed, r.mape) for r in direct.collect()}
+    assert a.keys() == b.keys()
+    for k in a:
+        assert a[k][:2] == b[k][:2]
+        assert (a[k][2] is None and b[k][2] is None) or a[k][2] == pytest.approx(b[k][2], abs=1e-9)

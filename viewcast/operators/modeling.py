@@ -461,6 +461,53 @@ BACKTEST_FIELDS = [
 ]
 
 
+def _backtest_block(mat, test_size, log_offset, params, require_positive):
+    """Walk-forward forecasts of a block of equal-length series.
+
+    Returns ``(keep, origins, actual, forecast, ok, ape)`` with ``(series, origin)``
+    arrays for the kept series, or None when no series is kept.
+    """
+    n = mat.shape[1]
+    shifted = mat + log_offset
+    positive = np.all(shifted > 0, axis=1) & np.all(np.isfinite(shifted), axis=1)
+    keep = positive if require_positive else np.all(np.isfinite(shifted), axis=1)
+    if not keep.any():
+        return None
+    mat = mat[keep]
+    shifted = shifted[keep]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        y = np.log(np.where(shifted > 0, shifted, np.nan))
+    w = np.diff(y, axis=1)
+    first = max(n - test_size, 1)
+    origins = np.arange(first, n)
+    prefixes = origins - 1
+    usable = np.isfinite(w)
+    w_clean = np.where(usable, w, 0.0)
+    # An origin is fittable when its history has at least two differences, all
+    # finite, and is not constant.
+    run_max = np.maximum.accumulate(w_clean, axis=1)
+    run_min = np.minimum.accumulate(w_clean, axis=1)
+    bad_run = np.cumsum(~usable, axis=1)
+    fittable = np.zeros((w.shape[0], len(prefixes)), dtype=bool)
+    for j, p in enumerate(prefixes):
+        if p >= 2:
+            fittable[:, j] = (bad_run[:, p - 1] == 0) & (run_max[:, p - 1] > run_min[:, p - 1])
+    if params is None:
+        fit = arima.fit(w_clean, np.maximum(prefixes, 1))
+        pred = fit["mu"] + fit["h_next"]
+        ok = fittable & np.isfinite(fit["loglik"]) & np.isfinite(pred)
+    else:
+        pred = arima.fixed_origins(w_clean, *params, np.maximum(prefixes, 1))
+        ok = fittable & np.isfinite(pred)
+    with np.errstate(invalid="ignore"):
+        forecast = np.exp(y[:, origins - 1] + pred) - log_offset
+    actual = mat[:, origins]
+    ok = ok & np.isfinite(forecast)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        ape = 100.0 * np.abs(forecast - actual) / actual
+    return keep, origins, actual, forecast, ok, ape
+
+
 def walk_forward(
     series: DataFrame,
     keys: list[str],
@@ -482,44 +529,10 @@ def walk_forward(
     """
 
     def kernel(kpdf, mat):
-        n_series, n = mat.shape
-        shifted = mat + log_offset
-        positive = np.all(shifted > 0, axis=1) & np.all(np.isfinite(shifted), axis=1)
-        keep = positive if require_positive else np.all(np.isfinite(shifted), axis=1)
-        if not keep.any():
+        res = _backtest_block(mat, test_size, log_offset, params, require_positive)
+        if res is None:
             return pd.DataFrame()
-        mat = mat[keep]
-        shifted = shifted[keep]
-        y = np.log(np.where(shifted > 0, shifted, np.nan))
-        w = np.diff(y, axis=1)
-        first = max(n - test_size, 1)
-        origins = np.arange(first, n)
-        prefixes = origins - 1
-        usable = np.isfinite(w)
-        w_clean = np.where(usable, w, 0.0)
-        # An origin is fittable when its history has at least two differences,
-        # all finite, and is not constant.
-        run_max = np.maximum.accumulate(w_clean, axis=1)
-        run_min = np.minimum.accumulate(w_clean, axis=1)
-        bad_run = np.cumsum(~usable, axis=1)
-        fittable = np.zeros((w.shape[0], len(prefixes)), dtype=bool)
-        for j, p in enumerate(prefixes):
-            if p >= 2:
-                fittable[:, j] = (bad_run[:, p - 1] == 0) & (run_max[:, p - 1] > run_min[:, p - 1])
-        if params is None:
-            safe_pref = np.maximum(prefixes, 1)
-            fit = arima.fit(w_clean, safe_pref)
-            pred = fit["mu"] + fit["h_next"]
-            ok = fittable & np.isfinite(fit["loglik"]) & np.isfinite(pred)
-        else:
-            pred = arima.fixed_origins(w_clean, *params, np.maximum(prefixes, 1))
-            ok = fittable & np.isfinite(pred)
-        y_prev = y[:, origins - 1]
-        forecast = np.exp(y_prev + pred) - log_offset
-        actual = mat[:, origins]
-        ok = ok & np.isfinite(forecast)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            ape = 100.0 * np.abs(forecast - actual) / actual
+        keep, origins, actual, forecast, ok, ape = res
         base = kpdf[keep].reset_index(drop=True)
         k = len(origins)
         rows = base.loc[base.index.repeat(k)].reset_index(drop=True)
@@ -534,6 +547,47 @@ def walk_forward(
     return _run(series, keys, partitions, BACKTEST_FIELDS, kernel, chunk)
 
 
+SCORE_FIELDS = [
+    T.StructField("n_scored", T.LongType()),
+    T.StructField("n_failed", T.LongType()),
+    T.StructField("mape", T.DoubleType()),
+]
+
+
+def walk_forward_scores(
+    series: DataFrame,
+    keys: list[str],
+    test_size: int = 100,
+    log_offset: float = 0.0,
+    params: tuple[float, float, float] | None = None,
+    require_positive: bool = True,
+    partitions: int | None = None,
+    chunk: int = 12,
+) -> DataFrame:
+    """The backtest of ``walk_forward`` scored inside the task: one row per series
+    with ``n_scored`` (non-NULL errors), ``n_failed`` (NULL forecasts) and ``mape``.
+
+    Scoring where the forecasts are made emits one row per series instead of one
+    per series and test day, so no shuffle is needed to score millions of series.
+    """
+
+    def kernel(kpdf, mat):
+        res = _backtest_block(mat, test_size, log_offset, params, require_positive)
+        if res is None:
+            return pd.DataFrame()
+        keep, _, actual, _, ok, ape = res
+        scored = ok & (actual != 0) & np.isfinite(ape)
+        n_scored = scored.sum(axis=1)
+        total = np.where(scored, ape, 0.0).sum(axis=1)
+        out = kpdf[keep].reset_index(drop=True)
+        out["n_scored"] = n_scored.astype(np.int64)
+        out["n_failed"] = (~ok).sum(axis=1).astype(np.int64)
+        out["mape"] = _nullable(total / np.maximum(n_scored, 1), n_scored > 0)
+        return out
+
+    return _run(series, keys, partitions, SCORE_FIELDS, kernel, chunk)
+
+
 def mape(backtest: DataFrame, keys: list[str]) -> DataFrame:
     """Mean of non-NULL ``ape`` per series with ``n_scored`` and ``n_failed``."""
     return backtest.groupBy(*keys).agg(

@@ -268,8 +268,9 @@ def page_next_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_backtest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Walk-forward backtest of every page's own model, scored per page."""
-    bt = M.walk_forward(
+    """Walk-forward backtest of every page's own model, scored per page in the
+    task that makes the forecasts."""
+    scores = M.walk_forward_scores(
         _page_arrays(spark, data_dir),
         P,
         TEST_SIZE,
@@ -277,7 +278,7 @@ def page_backtest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         require_positive=False,
         partitions=default_partitions(spark),
     )
-    return M.mape(bt, P).select("page", "n_scored", "n_failed", "mape")
+    return scores.select("page", "n_scored", "n_failed", "mape")
 
 
 def page_backtest_at_scale(spark: SparkSession, data_dir: str) -> DataFrame:
