@@ -33,7 +33,7 @@ def test_rerun_does_not_double_count(spark, small_dir):
 def test_quarantine_plus_clean_is_every_record(spark, small_dir):
     q = feed.feed_validate_quarantine(spark, small_dir).count()
     distinct = spark.read.parquet(f"{small_dir}/hourly_views.parquet").select("rec_id").distinct().count()
-    clean = spark.read.parquet(feed.output_dir(spark, "feed_validation", small_dir) + "/clean")
+    clean = feed.validated(spark, feed.output_dir(spark, "feed_validation", small_dir), "clean")
     assert clean.count() + q == distinct
     assert clean.select("rec_id").distinct().count() == clean.count()
 

@@ -16,21 +16,24 @@ def _records(spark, data_dir):
     return FD.dedupe(hourly_views(spark, data_dir))
 
 
-def validate_feed(feed: DataFrame, clean_path: str, quarantine_path: str) -> None:
-    """Writes each valid record once to ``clean_path`` and each invalid one, with its
-    reason, to ``quarantine_path``; both replace earlier runs."""
+def validate_feed(feed: DataFrame, path: str) -> None:
+    """Writes every record once, in one job: valid records under ``table=clean`` and
+    invalid ones, with their reason, under ``table=quarantine``. Reruns replace it."""
     records = FD.with_reason(FD.dedupe(feed))
-    records.filter(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(clean_path)
-    records.filter(F.col("reason").isNotNull()).select("rec_id", "reason").write.mode("overwrite").parquet(
-        quarantine_path
-    )
+    table = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    records.withColumn("table", table).write.mode("overwrite").partitionBy("table").parquet(path)
+
+
+def validated(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """One side of a validated feed; partition pruning reads only that side."""
+    return spark.read.parquet(path).filter(F.col("table") == table).drop("table")
 
 
 def feed_validate_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Splits the feed into a clean table and a quarantine table; returns the quarantine."""
-    base = output_dir(spark, "feed_validation", data_dir)
-    validate_feed(hourly_views(spark, data_dir), base + "/clean", base + "/quarantine")
-    return spark.read.parquet(base + "/quarantine")
+    """Splits the feed into clean and quarantined records; returns the quarantine."""
+    path = output_dir(spark, "feed_validation", data_dir)
+    validate_feed(hourly_views(spark, data_dir), path)
+    return validated(spark, path, "quarantine").select("rec_id", "reason")
 
 
 FEED_RECORDS_SQL = "recs AS (SELECT DISTINCT ON (rec_id) * FROM hourly_views)"
@@ -47,8 +50,8 @@ def feed_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicates and validates the feed (quarantining bad records) and writes
     daily views per page, access method and agent; reruns replace the table."""
     base = output_dir(spark, "feed_daily_rollup", data_dir)
-    validate_feed(hourly_views(spark, data_dir), base + "/clean", base + "/quarantine")
-    daily = FD.daily_rollup(spark.read.parquet(base + "/clean"))
+    validate_feed(hourly_views(spark, data_dir), base + "/validated")
+    daily = FD.daily_rollup(validated(spark, base + "/validated", "clean").drop("reason"))
     daily.write.mode("overwrite").parquet(base + "/daily")
     return spark.read.parquet(base + "/daily").select("project", "title", "access", "agent", "day", "views", "records")
 
