@@ -96,14 +96,6 @@ def _concentrated(saa, sab, sbb, slr, m):
     return loglik, mu, sigma2
 
 
-def _at_mu(saa, sab, sbb, slr, m, mu):
-    """Likelihood and variance at a given ``mu``."""
-    ss = saa - 2.0 * mu * sab + mu * mu * sbb
-    sigma2 = np.maximum(ss / m, 1e-300)
-    loglik = -(m / 2.0) * (LOG_2PI + np.log(sigma2) + 1.0) - 0.5 * slr
-    return loglik, sigma2
-
-
 def _grid(points):
     """Evenly spaced candidate values spanning the admissible range."""
     return np.linspace(-BOUND, BOUND, points)
@@ -324,7 +316,7 @@ def _scan_prefixes(w, lane_series, phi, theta, prefixes):
     return out[0], out[1], out[2], out[3]
 
 
-def evaluate(w, mu, phi, theta, prefix=None):
+def evaluate(w, mu, phi, theta):
     """Likelihood pieces of given parameters, one set per series.
 
     Returns a dict of ``(S,)`` arrays: ``sigma2, loglik, rss, h_next`` plus the
@@ -367,46 +359,13 @@ def fixed_origins(w, mu, phi, theta, prefixes):
     w = np.asarray(w, dtype=np.float64)
     n_series = w.shape[0]
     prefixes = np.asarray(prefixes, dtype=np.int64)
-    phi_l = np.full(n_series, float(phi))
-    th_l = np.full(n_series, float(theta))
-    out = np.empty((n_series, prefixes.shape[0]))
-    for j, p in enumerate(prefixes):
-        _, _, _, _, ha, hb = _scan(w, np.arange(n_series), phi_l, th_l, np.full(n_series, p))
-        out[:, j] = float(mu) + ha - float(mu) * hb
-    return out
-
-
-def loglik_at(w, params):
-    """Full likelihood of one series at ``params = (mu, phi, theta)``."""
-    mu, phi, theta = params
-    if abs(phi) >= 1.0 or abs(theta) >= 1.0:
-        return -np.inf
-    return float(evaluate(w[None, :], mu, phi, theta)["loglik"][0])
-
-
-def hessian(w, params, rel_step=1e-4):
-    """Numerical Hessian of the log-likelihood in ``(mu, phi, theta)`` by central differences."""
-    p = np.asarray(params, dtype=np.float64)
-    k = p.shape[0]
-    steps = np.maximum(np.abs(p), 1e-2) * rel_step
-    hmat = np.empty((k, k))
-    f0 = loglik_at(w, p)
-    for i in range(k):
-        for j in range(i, k):
-            if i == j:
-                e = np.zeros(k)
-                e[i] = steps[i]
-                val = (loglik_at(w, p + e) - 2 * f0 + loglik_at(w, p - e)) / (steps[i] ** 2)
-            else:
-                ei = np.zeros(k)
-                ej = np.zeros(k)
-                ei[i] = steps[i]
-                ej[j] = steps[j]
-                val = (
-                    loglik_at(w, p + ei + ej)
-                    - loglik_at(w, p + ei - ej)
-                    - loglik_at(w, p - ei + ej)
-                    + loglik_at(w, p - ei - ej)
-                ) / (4 * steps[i] * steps[j])
-            hmat[i, j] = hmat[j, i] = val
-    return hmat
+    n_pref = prefixes.shape[0]
+    lanes = n_series * n_pref
+    _, _, _, _, ha, hb = _scan(
+        w,
+        np.repeat(np.arange(n_series), n_pref),
+        np.full(lanes, float(phi)),
+        np.full(lanes, float(theta)),
+        np.tile(prefixes, n_series),
+    )
+    return (float(mu) + ha - float(mu) * hb).reshape(n_series, n_pref)

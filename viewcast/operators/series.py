@@ -11,8 +11,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -121,11 +119,3 @@ def explode_series(series: DataFrame, keys: list[str], wide_days, value: str = "
     return series.select(*keys, F.posexplode("values").alias("t", value)).select(
         *keys, day_at(wide_days, F.col("t")).alias("day"), F.col("t").cast("int").alias("t"), F.col(value)
     )
-
-
-def first_day(wide_days) -> dt.date:
-    return wide_days[0][1]
-
-
-def days_of(wide: DataFrame, key: str = "page"):
-    return day_columns(wide, key)
