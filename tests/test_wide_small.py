@@ -120,3 +120,14 @@ def test_series_arrays_modes(spark):
     present = {r.page: r.values for r in series_arrays(df, ["page"], how="present_only").collect()}
     assert zero["p"] == [2.0, 0.0] and zero["q"] == [0.0, 4.0]
     assert present["p"] == [2.0, None] and present["q"] == [None, 4.0]
+
+
+def test_fill_nulls_covers_empty_text_columns(wide):
+    from viewcast.sources.wide import fill_nulls
+
+    renamed = wide.select("page", *[F.col(c).alias("d_" + c.replace("-", "_")) for c in wide.columns[1:]])
+    filled = fill_nulls(renamed)
+    assert all(t == "double" for _, t in filled.dtypes[1:])
+    row = filled.filter(F.col("page").startswith("Gamma")).first()
+    assert list(row)[1:] == [0.0, 0.0, 0.0, 0.0]
+    assert filled.filter(F.col("d_2015_07_05").isNull()).count() == 0
