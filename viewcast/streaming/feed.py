@@ -62,19 +62,32 @@ def deduplicated(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
     )
 
 
-def _run(writer) -> None:
+def _run(writer, interval: str | None = None):
+    """Runs until every landed file is processed, or, with ``interval``, starts a
+    continuous query on that processing-time trigger and returns it."""
+    if interval is not None:
+        return writer.trigger(processingTime=interval).start()
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
+    return None
 
 
-def run_dedupe(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str, max_files_per_trigger: int = 1) -> None:
+def run_dedupe(
+    spark: SparkSession,
+    source_dir: str,
+    table_dir: str,
+    checkpoint_dir: str,
+    max_files_per_trigger: int = 1,
+    interval: str | None = None,
+):
     """Lands every record exactly once in a Parquet table (file sink with its commit log)."""
     stream = deduplicated(read_feed_stream(spark, source_dir, max_files_per_trigger))
-    _run(
+    return _run(
         stream.writeStream.format("parquet")
         .option("path", table_dir)
         .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
+        .outputMode("append"),
+        interval,
     )
 
 
@@ -96,7 +109,14 @@ def daily_counted(records: DataFrame) -> DataFrame:
     return rows.withColumn("on_time", F.col("loaded_at") < F.date_add("day", 3).cast("timestamp_ntz"))
 
 
-def run_daily_rollup(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, max_files_per_trigger: int = 1) -> None:
+def run_daily_rollup(
+    spark: SparkSession,
+    source_dir: str,
+    out_dir: str,
+    checkpoint_dir: str,
+    max_files_per_trigger: int = 1,
+    interval: str | None = None,
+):
     """Maintains daily views per page from the feed stream.
 
     Per micro-batch: invalid records go to ``quarantine``, valid records that come
@@ -117,7 +137,7 @@ def run_daily_rollup(spark: SparkSession, source_dir: str, out_dir: str, checkpo
         batch.unpersist()
 
     stream = deduplicated(read_feed_stream(spark, source_dir, max_files_per_trigger))
-    _run(stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint_dir))
+    return _run(stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint_dir), interval)
 
 
 def daily_table(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -133,7 +153,14 @@ def late_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/late").groupBy("day").agg(F.count(F.lit(1)).alias("late_records"))
 
 
-def run_project_hourly(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, max_files_per_trigger: int = 1) -> None:
+def run_project_hourly(
+    spark: SparkSession,
+    source_dir: str,
+    out_dir: str,
+    checkpoint_dir: str,
+    max_files_per_trigger: int = 1,
+    interval: str | None = None,
+):
     """Hourly views per project in one-hour windows that close 48 hours after
     they end: a valid record counts only if it arrives before ``hour + 49h``."""
 
@@ -149,7 +176,7 @@ def run_project_hourly(spark: SparkSession, source_dir: str, out_dir: str, check
         batch.unpersist()
 
     stream = deduplicated(read_feed_stream(spark, source_dir, max_files_per_trigger))
-    _run(stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint_dir))
+    return _run(stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint_dir), interval)
 
 
 def project_hourly_table(spark: SparkSession, out_dir: str) -> DataFrame:
