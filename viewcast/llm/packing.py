@@ -16,6 +16,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,14 +33,14 @@ SHARD_TOKENS = 2_000_000
 #: Terms of a seed that query the index, rarest and most frequent in the seed first.
 QUERY_TERMS = 16
 K1, B = 1.2, 0.75
-_CACHED_WORDS = 700_000
+_CACHED_WORDS = 1_500_000
 _SPECIAL = re.compile(rb"<\|")
 
 SCHEMA = "id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
 class WordTokens(dict):
-    """Token ids of words as little-endian bytes, encoded once while they stay in the cache.
+    """Token ids of words as little-endian bytes; the first ``_CACHED_WORDS`` words are encoded once.
 
     For vocabularies that drop white space and never join text across it, and that ignore
     case: a text's ids are then those of its words in turn.
@@ -50,22 +51,17 @@ class WordTokens(dict):
 
         super().__init__()
         self._tokenizer = Tokenizer.from_file(path)
-        self._older: dict[bytes, bytes] = {}
 
     def _encode(self, text: bytes) -> bytes:
         return np.array(self._tokenizer.encode(text.decode(), add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self._older.get(word)
-        if ids is None:
-            if word[-1:] in (b",", b".") and word[-2:-1].isalpha():
-                ids = self[word[:-1]] + self[word[-1:]]
-            else:
-                ids = self._encode(word)
-        if len(self) >= _CACHED_WORDS:
-            self._older = dict(self)
-            self.clear()
-        self[word] = ids
+        if word[-1:] in (b",", b".") and word[-2:-1].isalpha():
+            ids = self[word[:-1]] + self[word[-1:]]
+        else:
+            ids = self._encode(word)
+        if len(self) < _CACHED_WORDS:
+            self[word] = ids
         return ids
 
     def ids(self, text: str | None) -> bytes:
@@ -76,6 +72,12 @@ class WordTokens(dict):
         return b"".join(map(self.__getitem__, data.lower().split()))
 
 
+@lru_cache(maxsize=1)
+def word_tokens(path: str) -> WordTokens:
+    """The vocabulary of a path; a Python worker keeps it, with the words it knows, for its later tasks."""
+    return WordTokens(path)
+
+
 class Shard:
     """Token arrays of some documents and the inverted index over them."""
 
@@ -194,7 +196,7 @@ def pack(
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, end = WordTokens(tokenizer), np.array([end_id], "<u4").tobytes()
+        words, end = word_tokens(tokenizer), np.array([end_id], "<u4").tobytes()
         packer = Packer(window, TaskContext.get().partitionId() << 40)
         names, tokens, size = [], [], 0
         for batch in batches:
