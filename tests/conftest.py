@@ -4,10 +4,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-
-def data_root() -> str:
-    """Folder holding sf0.001, sf0.01 and sf0.1 (required environment variable)."""
-    return os.environ["TEST_DATA_DIR"]
+from helpers import data_root
 
 
 @pytest.fixture(scope="session")

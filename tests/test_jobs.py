@@ -6,7 +6,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from helpers import data_root
 from viewcast.operators.store import export_values, merge_into_store, read_store, write_store
 from viewcast.plans import feed, forecasting
 
@@ -85,3 +85,39 @@ def test_page_fits_report_their_own_likelihood(spark, small_dir):
         assert ll == pytest.approx(r.loglik, abs=1e-6)
         checked += 1
     assert checked > 0
+
+
+def test_lag_does_not_depend_on_the_time_zone(spark):
+    from viewcast.operators.feed import arrival_lag
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        row = spark.sql("select timestamp_ntz'2016-11-06 00:30:00' hour, timestamp_ntz'2016-11-06 02:00:00' loaded_at")
+        assert arrival_lag(row).first().max_lag_hours == 1.5
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_distinct_pages_are_exact_for_small_tags_and_close_for_large_ones(spark):
+    rows = spark.range(60_000).select(F.when(F.col("id") < 5000, "a").otherwise("b").alias("language"), F.concat(F.lit("p"), "id").alias("page"))
+    found = {r.language: r.approx_pages for r in feed.approx_distinct_pages(rows.union(rows)).collect()}
+    assert found["a"] == 5000
+    assert abs(found["b"] - 55_000) < 0.03 * 55_000
+
+
+def test_csv_keeps_white_space_in_keys(spark, small_dir):
+    from viewcast.plans.common import wide_views
+    from viewcast.plans.profile import read_wide_csv_inferred
+
+    keys = lambda df: sorted(r.page for r in df.select("page").collect())
+    assert keys(read_wide_csv_inferred(spark, small_dir)) == keys(wide_views(spark, small_dir))
+
+
+def test_invalid_series_have_no_observations(spark):
+    from viewcast.operators.modeling import arima_fit
+
+    series = spark.createDataFrame([("bad", [0.0] * 60)], "key string, xs array<double>")
+    series = series.withColumnRenamed("xs", "values")
+    row = arima_fit(series, ["key"]).first()
+    assert row.status == "invalid_input" and row.nobs is None

@@ -5,8 +5,7 @@ import os
 
 import pytest
 
-from conftest import data_root
-from helpers import assert_frames_match, duckdb_frame
+from helpers import assert_frames_match, data_root, duckdb_frame
 from viewcast.plans import diagnostics, feed, forecasting, profile, segments, store, transforms
 
 MODULES = [segments, transforms, profile, store, feed, diagnostics, forecasting]

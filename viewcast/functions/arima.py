@@ -97,8 +97,10 @@ def _concentrated(saa, sab, sbb, slr, m):
 
 
 def _grid(points):
-    """Evenly spaced candidate values spanning the admissible range."""
-    return np.linspace(-BOUND, BOUND, points)
+    """Candidate values: evenly spaced over the admissible range, and closer together near its
+    bounds, where narrow peaks would otherwise fall between two of them."""
+    near = BOUND - np.array([0.003, 0.009, 0.02, 0.035])
+    return np.unique(np.concatenate((np.linspace(-BOUND, BOUND, points), near, -near)))
 
 
 def fit(w, prefixes, grid_points=40, iterations=14, starts=2, margin=3.0):
@@ -119,6 +121,8 @@ def fit(w, prefixes, grid_points=40, iterations=14, starts=2, margin=3.0):
     n_series = w.shape[0]
     n_pref = prefixes.shape[0]
     grid = _grid(grid_points)
+    gap = np.diff(grid)
+    spacing = np.maximum(np.append(gap, 0.0), np.append(0.0, gap))
     gp, gt = np.meshgrid(grid, grid, indexing="ij")
     gp = gp.ravel()
     gt = gt.ravel()
@@ -171,7 +175,7 @@ def fit(w, prefixes, grid_points=40, iterations=14, starts=2, margin=3.0):
     sel = np.flatnonzero(use)
     lanes_s, lanes_p = all_s[sel], all_p[sel]
     c_phi, c_th, c_ll = all_phi[sel], all_th[sel], all_ll[sel]
-    step = np.full(c_phi.shape[0], float(grid[1] - grid[0]))
+    step = np.maximum(spacing[np.searchsorted(grid, c_phi)], spacing[np.searchsorted(grid, c_th)])
     newton_phi = c_phi.copy()
     newton_th = c_th.copy()
     k = 7

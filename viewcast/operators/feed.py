@@ -1,8 +1,8 @@
 """The raw hourly view-count feed: deduplication, validation and roll-ups.
 
 Each feed row is one partial count (page, access, agent, edge cache, hour). A
-redelivered record repeats its ``rec_id`` as an exact copy, so deduplication keys
-on ``rec_id`` alone; that shuffle spreads evenly whatever the page skew. Every
+redelivered record repeats its ``rec_id`` as an exact copy, so distinct rows of ``rec_id``
+and the needed columns are the records; that shuffle spreads evenly whatever the page skew. Every
 roll-up after it aggregates with a map-side partial step, so a page that holds a
 large share of all rows sends one partial row per task, not all its rows.
 """
@@ -18,8 +18,8 @@ PAGE = ["project", "title"]
 
 
 def dedupe(feed: DataFrame) -> DataFrame:
-    """One row per ``rec_id``."""
-    return feed.dropDuplicates(["rec_id"])
+    """One row per record: copies of a ``rec_id`` are equal, so a hash aggregation over all columns needs no sort."""
+    return feed.distinct()
 
 
 def normalised_project(col: str = "project") -> Column:
@@ -71,8 +71,9 @@ def duplicate_deliveries(feed: DataFrame) -> DataFrame:
 
 def arrival_lag(records: DataFrame) -> DataFrame:
     """Per day of ``hour``: records, records over 24 hours late and the longest lag."""
-    lag_us = F.timestamp_diff("MICROSECOND", F.col("hour"), F.col("loaded_at"))
-    rows = records.select(F.to_date("hour").alias("day"), (lag_us / F.lit(3.6e9)).alias("lag_hours"))
+    # The difference of two wall-clock times does not depend on the session's time zone.
+    lag_s = (F.col("loaded_at") - F.col("hour")).cast("interval second").cast("decimal(20,6)").cast("double")
+    rows = records.select(F.to_date("hour").alias("day"), (lag_s / F.lit(3600.0)).alias("lag_hours"))
     return rows.groupBy("day").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("lag_hours") > 24).alias("late_records"),

@@ -257,7 +257,7 @@ def arima_fit(
         out = kpdf.copy()
         for k in ("mu", "phi", "theta", "sigma2", "loglik"):
             out[k] = _nullable(res[k], ok)
-        out["nobs"] = m
+        out["nobs"] = _int_or_none(np.full(n_series, m), ok)
         out["status"] = _status(res["phi"], res["theta"], ok)
         out["y_last"] = _nullable(y[:, -1], ok)
         out["forecast_log"] = _nullable(y[:, -1] + res["mu"] + res["h_next"], ok)

@@ -12,8 +12,9 @@ from viewcast.plans.common import SQL_LANGUAGE, SQL_MODELLED, hourly_views, outp
 from viewcast.sources.wide import day_columns
 
 
-def _records(spark, data_dir):
-    return FD.dedupe(hourly_views(spark, data_dir))
+def _records(spark, data_dir, *columns):
+    """The feed's records with the columns a job needs."""
+    return FD.dedupe(hourly_views(spark, data_dir).select("rec_id", *columns))
 
 
 def validate_feed(feed: DataFrame, path: str) -> None:
@@ -71,7 +72,7 @@ FEED_DUPLICATE_DELIVERIES_SQL = "SELECT rec_id, count(*) AS copies FROM hourly_v
 
 def feed_arrival_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day: records, records over a day late and the longest delay in hours."""
-    return FD.arrival_lag(_records(spark, data_dir))
+    return FD.arrival_lag(_records(spark, data_dir, "hour", "loaded_at"))
 
 
 FEED_ARRIVAL_LAG_REPORT_SQL = f"""WITH {FEED_RECORDS_SQL}
@@ -83,7 +84,7 @@ FROM recs GROUP BY ALL"""
 
 def feed_language_daily_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily mean views per page of each language, from the hourly feed."""
-    records = _records(spark, data_dir)
+    records = _records(spark, data_dir, "project", "title", "hour", "views")
     return FD.language_daily_means(FD.clean(records), MODELLED_LANGUAGES, calendar_from=records)
 
 
@@ -99,7 +100,7 @@ SELECT c.language, c.day, coalesce(s.v, 0) / c.n_pages AS mean_views FROM cal c
 
 def feed_top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most viewed pages of each language in the feed."""
-    return FD.top_pages(FD.clean(_records(spark, data_dir)), MODELLED_LANGUAGES, 5)
+    return FD.top_pages(FD.clean(_records(spark, data_dir, "project", "title", "views")), MODELLED_LANGUAGES, 5)
 
 
 FEED_TOP_PAGES_SQL = f"""WITH {FEED_VALID_SQL},
@@ -112,7 +113,7 @@ SELECT * FROM ranked WHERE rank <= 5"""
 
 def approx_feed_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages drawing at least one percent of all valid views."""
-    return FD.heavy_hitters(FD.clean(_records(spark, data_dir)), 0.01)
+    return FD.heavy_hitters(FD.clean(_records(spark, data_dir, "project", "title", "views")), 0.01)
 
 
 APPROX_FEED_HEAVY_HITTERS_SQL = f"""WITH {FEED_VALID_SQL},
@@ -121,23 +122,14 @@ SELECT project, title, v / (SELECT sum(v) FROM totals) AS est_share FROM totals
 WHERE v / (SELECT sum(v) FROM totals) >= 0.01"""
 
 
-def approx_distinct_pages(tagged: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """HyperLogLog++ count of distinct pages per tag, made exact for small tags.
+def approx_distinct_pages(tagged: DataFrame, log_entries: int = 14) -> DataFrame:
+    """Distinct pages per tag from a theta sketch of ``2 ** log_entries`` entries.
 
-    Tags whose sketch estimate is below ``exact_below`` are recounted exactly over
-    their own rows only; the list of such tags is bounded by the number of tags.
+    Tags with fewer pages than entries are counted exactly; the relative error of larger
+    ones is about ``1 / sqrt(2 ** log_entries)``.
     """
-    approx = tagged.groupBy("language").agg(F.approx_count_distinct("page", rsd).alias("approx_pages"))
-    small = approx.filter(F.col("approx_pages") < exact_below).select("language")
-    exact = (
-        tagged.join(F.broadcast(small), "language", "left_semi")
-        .select("language", "page")
-        .distinct()
-        .groupBy("language")
-        .agg(F.count(F.lit(1)).alias("exact_pages"))
-    )
-    joined = approx.join(exact, "language", "left")
-    return joined.select("language", F.coalesce("exact_pages", "approx_pages").cast("long").alias("approx_pages"))
+    pages = F.theta_sketch_estimate(F.theta_sketch_agg("page", log_entries))
+    return tagged.groupBy("language").agg(pages.cast("long").alias("approx_pages"))
 
 
 def approx_distinct_pages_per_language(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -133,6 +133,8 @@ def read_wide_csv_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     column is inferred as string and cast to double first so it is filled too.
     """
     path = output_dir(spark, "read_wide_csv_inferred", data_dir)
-    wide_views(spark, data_dir).write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    writer = wide_views(spark, data_dir).write.mode("overwrite").option("header", True).option("escape", '"')
+    # By default the writer trims values, which would merge keys that differ in white space only.
+    writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
     return fill_nulls(read_wide_csv(spark, path))
 

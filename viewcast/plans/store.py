@@ -60,8 +60,9 @@ def export_revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
             F.col("views").alias("change"),
         )
     lo, hi = overlap[0], overlap[-1]
-    a = export_values(first).filter(F.col("day").between(lo, hi)).withColumnRenamed("views", "first_views")
-    b = export_values(nxt).filter(F.col("day").between(lo, hi)).withColumnRenamed("views", "next_views")
+    shared = lambda wide: wide.select("page", *[name for name, day in day_columns(wide) if lo <= day <= hi])
+    a = export_values(shared(first)).withColumnRenamed("views", "first_views")
+    b = export_values(shared(nxt)).withColumnRenamed("views", "next_views")
     both = a.join(b, ["page", "day"]).filter(F.col("first_views") != F.col("next_views"))
     return both.select("page", "day", "first_views", "next_views", (F.col("next_views") - F.col("first_views")).alias("change"))
 

@@ -21,14 +21,15 @@ def read_wide(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_wide_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def read_wide_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, multi_line: bool = False) -> DataFrame:
     """Read a wide export from CSV with a header.
 
     Without ``schema`` the column types are inferred, which costs a full extra scan
     and turns an all-empty day column into a string column; pass the schema in
-    production. Doubled quotes inside quoted keys are unescaped.
+    production. Doubled quotes inside quoted keys are unescaped. A large file is read by
+    several tasks, unless ``multi_line`` allows keys with line breaks.
     """
-    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
     if schema is None:
         reader = reader.option("inferSchema", True)
     else:
