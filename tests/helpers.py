@@ -11,7 +11,7 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
-TABLES = ["wide_views", "wide_views_next", "hourly_views"]
+TABLES = ["wide_views", "wide_views_next", "hourly_views", "feed_export"]
 
 
 def duckdb_frame(data_dir: str, sql: str) -> pd.DataFrame:

@@ -102,16 +102,19 @@ def language_daily_means(valid: DataFrame, languages: list[str], calendar_from:
     The calendar spans the first to the last day of ``calendar_from`` (by default
     the valid records); days without views give 0.
     """
-    rows = normalised(valid).withColumn("language", language_of("project"))
-    rows = rows.filter(F.col("language").isin(languages))
-    sums = rows.groupBy("language", "day").agg(F.sum("views").alias("views"))
-    pages = rows.select("language", *PAGE).distinct().groupBy("language").agg(F.count(F.lit(1)).alias("n_pages"))
+    rows = normalised(valid).withColumn("language", language_of("project")).filter(F.col("language").isin(languages))
+    daily = rows.groupBy("language", *PAGE, "day").agg(F.sum("views").alias("views"))
+    # A page counts on its first day, so one pass gives both the sums and the number of pages.
+    first = F.row_number().over(Window.partitionBy("language", *PAGE).orderBy("day")) == 1
+    sums = daily.withColumn("first", first).groupBy("language", "day").agg(F.sum("views").alias("views"), F.count_if("first").alias("pages"))
+    by_day = F.map_from_entries(F.collect_list(F.struct("day", "views")))
+    totals = sums.groupBy("language").agg(by_day.alias("by_day"), F.sum("pages").alias("n_pages"))
     span_src = valid if calendar_from is None else calendar_from
     span = span_src.agg(F.min(F.to_date("hour")).alias("lo"), F.max(F.to_date("hour")).alias("hi"))
     bounds = span.select(F.struct("lo", "hi").alias("b")).scalar()
-    calendar = pages.select("language", "n_pages", F.explode(F.sequence(bounds["lo"], bounds["hi"])).alias("day"))
-    joined = calendar.join(sums, ["language", "day"], "left")
-    return joined.select("language", "day", (F.coalesce(F.col("views"), F.lit(0)) / F.col("n_pages")).alias("mean_views"))
+    calendar = totals.withColumn("day", F.explode(F.sequence(bounds["lo"], bounds["hi"])))
+    views = F.coalesce(F.try_element_at("by_day", F.col("day")), F.lit(0))
+    return calendar.select("language", "day", (views / F.col("n_pages")).alias("mean_views"))
 
 
 def heavy_hitters(valid: DataFrame, min_share: float = 0.01) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from viewcast.functions.language import language_of
 from viewcast.operators.series import PRESENT_ONLY, series_arrays
-from viewcast.session import materialize
+from viewcast.session import written
 from viewcast.sources.wide import day_at, day_columns
 
 STORE_COLUMNS = ["page", "language", "day", "views", "origin"]
@@ -59,15 +59,16 @@ def merge_into_store(spark, path: str, updates: DataFrame, origin: str = "next")
     updates touch are read and rewritten. Applying the same updates twice leaves
     the store unchanged.
     """
-    new = _with_store_columns(updates, origin).withColumn("month", F.trunc("day", "month"))
+    new = written(_with_store_columns(updates, origin).withColumn("month", F.trunc("day", "month")), "store-updates")
     months = new.select("month").distinct()
     stored = spark.read.parquet(path)
     # Months are few (one per 30 days of data), so this semi join is broadcast-sized.
     touched = stored.join(F.broadcast(months), "month", "left_semi")
     kept = touched.join(new.select("page", "day"), ["page", "day"], "left_anti")
     merged = kept.select(*STORE_COLUMNS, "month").unionByName(new.select(*STORE_COLUMNS, "month"))
-    # The result is computed from the files it replaces, so cut the lineage first.
-    merged = materialize(merged)
+    # The result is computed from the files it replaces. Written apart first, it can be
+    # read again however often a task fails, and until the end the old store stays whole.
+    merged = written(merged, "store-merge")
     (
         merged.repartition("month", "page")
         .write.mode("overwrite")

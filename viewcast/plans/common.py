@@ -10,8 +10,12 @@ import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from viewcast.session import checkpoint_dir
+from viewcast.session import checkpoint_dir, default_partitions
+
+#: Pages whose models one task fits: about a minute of work.
+PAGES_PER_TASK = 500
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,6 +34,15 @@ def hourly_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "hourly_views")
 
 
+def page_tasks(wide: DataFrame, pages_per_task: int = PAGES_PER_TASK) -> int:
+    """Tasks for a model per page: they grow with the pages, from the shuffle setting up.
+
+    Reads the key column once to estimate the number of pages.
+    """
+    pages = wide.agg(F.approx_count_distinct("page")).first()[0]
+    return max(default_partitions(wide.sparkSession), -(-pages // pages_per_task))
+
+
 def output_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     """Folder for the tables a job writes, keyed by job and input.
 

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from viewcast.operators import modeling as M
 from viewcast.operators.series import language_series, page_series
-from viewcast.plans.common import wide_views
+from viewcast.plans.common import page_tasks, wide_views
 from viewcast.plans.segments import LANGUAGE_SERIES_SQL
-from viewcast.session import default_partitions
 
 K = ["language"]
 P = ["page"]
@@ -73,7 +72,7 @@ def stationarity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_stationarity_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """ADF test and 1% verdict for every page at once, spread over the cluster."""
-    adf = M.adf_test(_page_arrays(spark, data_dir), P, partitions=default_partitions(spark))
+    adf = M.adf_test(_page_arrays(spark, data_dir), P, partitions=page_tasks(wide_views(spark, data_dir)))
     rep = M.verdict(M.critical_values(adf))
     return rep.select("page", "statistic", "p_value", "used_lag", "nobs", "crit_1pct", "stationary", "status")
 
@@ -112,6 +111,6 @@ def language_correlogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_correlogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """ACF and PACF of every page's ``ln(x + 1)`` differences, lags 0..30."""
-    corr = M.correlogram_of(_page_arrays(spark, data_dir), P, nlags=30, log_offset=1.0, partitions=default_partitions(spark))
+    corr = M.correlogram_of(_page_arrays(spark, data_dir), P, nlags=30, log_offset=1.0, partitions=page_tasks(wide_views(spark, data_dir)))
     return corr.select("page", "lag", "acf", "pacf")
 

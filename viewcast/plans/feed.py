@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from viewcast.functions.language import MODELLED_LANGUAGES, language_of
 from viewcast.operators import feed as FD
-from viewcast.operators.series import array_sql, modelled, with_language
-from viewcast.plans.common import SQL_LANGUAGE, SQL_MODELLED, hourly_views, output_dir, wide_views
-from viewcast.sources.wide import day_columns
+from viewcast.operators.series import DAY_SUMS, array_sql, modelled, series_arrays, with_language
+from viewcast.plans.common import SQL_DAY, SQL_LANGUAGE, SQL_MODELLED, hourly_views, output_dir, table, wide_views
+from viewcast.sources.wide import day_at, day_columns
 
 
 def _records(spark, data_dir, *columns):
@@ -85,7 +85,7 @@ FROM recs GROUP BY ALL"""
 def feed_language_daily_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily mean views per page of each language, from the hourly feed."""
     records = _records(spark, data_dir, "project", "title", "hour", "views")
-    return FD.language_daily_means(FD.clean(records), MODELLED_LANGUAGES, calendar_from=records)
+    return FD.language_daily_means(FD.clean(records), MODELLED_LANGUAGES, calendar_from=hourly_views(spark, data_dir))
 
 
 FEED_LANGUAGE_DAILY_MEANS_SQL = f"""WITH {FEED_VALID_SQL},
@@ -98,6 +98,46 @@ cal AS (SELECT language, n_pages, unnest(generate_series((SELECT min(hour)::DATE
 SELECT c.language, c.day, coalesce(s.v, 0) / c.n_pages AS mean_views FROM cal c LEFT JOIN sums s USING (language, day)"""
 
 
+def feed_export_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page-days on which the feed and the daily export of the same pages disagree.
+
+    Both sides come down to one row per page before they are joined, so page-days are
+    never shuffled and a page missing on either side is known at once.
+    """
+    export = table(spark, data_dir, "feed_export")
+    days = day_columns(export)
+    valid = FD.normalised(FD.clean(_records(spark, data_dir, "project", "title", "hour", "views")))
+    page = F.concat("title", F.lit("_"), "project", F.lit("_all-access_all-agents")).alias("page")
+    counted = valid.select(page, F.date_diff("day", F.lit(days[0][1])).alias("t"), "views").where(F.col("t").between(0, len(days) - 1))
+    daily = counted.groupBy("page", "t").agg(F.sum("views").alias("views"))
+    seen = daily.groupBy("page").agg(F.collect_list(F.struct("t", "views")).alias("seen"))
+    both = series_arrays(export, ["page"], how=DAY_SUMS).select("page", "values").join(seen, "page", "full_outer")
+
+    def pair(t, views):
+        exported = F.coalesce(F.get("values", t), F.lit(0)).cast("long")
+        return F.struct(t.alias("t"), views.cast("long").alias("feed_views"), exported.alias("export_views"))
+
+    listed = F.coalesce("seen", F.array().cast("array<struct<t:int,views:bigint>>"))
+    unlisted = F.array_except(F.sequence(F.lit(0), F.lit(len(days) - 1)), listed["t"])
+    pairs = F.concat(F.transform(listed, lambda d: pair(d["t"], d["views"])), F.transform(unlisted, lambda t: pair(t, F.lit(0))))
+    reason = F.when(F.col("values").isNull(), "not_in_export").when(F.col("seen").isNull(), "not_in_feed").otherwise("views_differ")
+    rows = both.select("page", reason.alias("reason"), F.inline(F.filter(pairs, lambda d: d["feed_views"] != d["export_views"])))
+    difference = (F.col("feed_views") - F.col("export_views")).alias("difference")
+    return rows.select("page", day_at(days, F.col("t")).alias("day"), "feed_views", "export_views", difference, "reason")
+
+
+FEED_EXPORT_RECONCILIATION_SQL = f"""WITH {FEED_VALID_SQL},
+cells AS (FROM feed_export UNPIVOT INCLUDE NULLS (views FOR col IN (COLUMNS(* EXCLUDE (page))))),
+exported AS (SELECT page, {SQL_DAY} AS day, coalesce(sum(views), 0)::BIGINT AS views FROM cells GROUP BY ALL),
+fed AS (SELECT title || '_' || project || '_all-access_all-agents' AS page, day, sum(views)::BIGINT AS views FROM valid
+        WHERE day BETWEEN (SELECT min(day) FROM exported) AND (SELECT max(day) FROM exported) GROUP BY ALL)
+SELECT page, day, coalesce(f.views, 0) AS feed_views, coalesce(e.views, 0) AS export_views,
+       coalesce(f.views, 0) - coalesce(e.views, 0) AS difference,
+       CASE WHEN page NOT IN (SELECT page FROM feed_export) THEN 'not_in_export'
+            WHEN page NOT IN (SELECT page FROM fed) THEN 'not_in_feed' ELSE 'views_differ' END AS reason
+FROM fed f FULL JOIN exported e USING (page, day) WHERE coalesce(f.views, 0) <> coalesce(e.views, 0)"""
+
+
 def feed_top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most viewed pages of each language in the feed."""
     return FD.top_pages(FD.clean(_records(spark, data_dir, "project", "title", "views")), MODELLED_LANGUAGES, 5)

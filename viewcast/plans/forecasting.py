@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from viewcast.operators import modeling as M
 from viewcast.operators.series import language_long, language_series, long_to_arrays, page_series
-from viewcast.plans.common import output_dir, wide_views
+from viewcast.plans.common import output_dir, page_tasks, wide_views
 from viewcast.plans.diagnostics import stationarity_report_frame
 from viewcast.plans.segments import LANGUAGE_SERIES_SQL
 from viewcast.session import default_partitions, materialize
@@ -240,7 +240,7 @@ def language_forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _page_fit(spark, data_dir):
-    return M.arima_fit(_page_arrays(spark, data_dir), P, log_offset=1.0, partitions=default_partitions(spark))
+    return M.arima_fit(_page_arrays(spark, data_dir), P, log_offset=1.0, partitions=page_tasks(wide_views(spark, data_dir)))
 
 
 def page_arima_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -276,7 +276,7 @@ def page_backtest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         TEST_SIZE,
         log_offset=1.0,
         require_positive=False,
-        partitions=default_partitions(spark),
+        partitions=page_tasks(wide_views(spark, data_dir)),
     )
     return scores.select("page", "n_scored", "n_failed", "mape")
 
@@ -292,4 +292,4 @@ def page_arima_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficient table (estimate, standard error, z, p-value, 95% interval) and
     fit criteria of every page's model at once, to screen pages whose drift or
     dynamics are significant."""
-    return M.arima_summary(_page_arrays(spark, data_dir), P, log_offset=1.0, partitions=default_partitions(spark))
+    return M.arima_summary(_page_arrays(spark, data_dir), P, log_offset=1.0, partitions=page_tasks(wide_views(spark, data_dir)))

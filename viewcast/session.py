@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.storagelevel import StorageLevel
 
@@ -33,6 +35,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return cached
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` to a new folder on shared storage and reads it back, so that nothing
+    after it depends on the files ``df`` came from."""
+    spark = df.sparkSession
+    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    path = f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def default_partitions(spark: SparkSession) -> int:
     """Task count for per-series numerical stages: the shuffle partition setting."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))

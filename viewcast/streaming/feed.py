@@ -3,9 +3,10 @@
 The feed lands as Parquet files in arrival order. Every job:
 
 * reads the folder as a stream (``maxFilesPerTrigger`` bounds a micro-batch);
-* drops redelivered records with ``dropDuplicatesWithinWatermark`` on ``rec_id``,
-  watermarked on arrival time. Copies of a record are identical, arrival time
-  included, so a short delay catches them all and the dedup state stays bounded;
+* drops redelivered records by comparing each micro-batch with the record ids that
+  earlier ones landed on the same arrival days. Copies of a record are identical, arrival
+  time included, so only those days are read. A record seen for the first time is kept
+  however late its file is read;
 * keeps its progress and state in a checkpoint folder, so a stopped job resumes
   where it left off;
 * writes each micro-batch's output under ``batch=<id>`` with overwrite, so a batch
@@ -39,10 +40,11 @@ FEED_SCHEMA = T.StructType(
     ]
 )
 
-DEDUP_DELAY = "1 hour"
+#: Files in one micro-batch, at most.
+FILES_PER_BATCH = 64
 
 
-def read_feed_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def read_feed_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """The landing folder as a stream, oldest files first."""
     return (
         spark.readStream.schema(FEED_SCHEMA)
@@ -51,15 +53,22 @@ def read_feed_stream(spark: SparkSession, source_dir: str, max_files_per_trigger
     )
 
 
-def deduplicated(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """Each ``rec_id`` once, across micro-batches and restarts."""
-    arrival = F.col("loaded_at").cast("timestamp")
-    return (
-        stream.withColumn("arrival", arrival)
-        .withWatermark("arrival", delay)
-        .dropDuplicatesWithinWatermark(["rec_id"])
-        .drop("arrival")
-    )
+def first_deliveries(batch: DataFrame, batch_id: int, landed_dir: str) -> DataFrame:
+    """Records of a micro-batch that no earlier one landed, with their ``arrival_day``.
+
+    ``landed_dir`` holds the earlier batches as ``batch=<id>/arrival_day=<day>``.
+    """
+    rows = batch.dropDuplicates(["rec_id"]).withColumn("arrival_day", F.to_date("loaded_at"))
+    if batch_id == 0:
+        return rows
+    first, last = rows.agg(F.min("arrival_day"), F.max("arrival_day")).first()
+    landed = batch.sparkSession.read.schema("rec_id long, batch long, arrival_day date").parquet(landed_dir)
+    landed = landed.filter((F.col("batch") < batch_id) & F.col("arrival_day").between(F.lit(first), F.lit(last)))
+    return rows.join(landed, ["arrival_day", "rec_id"], "left_anti")
+
+
+def _land(records: DataFrame, landed_dir: str, batch_id: int) -> None:
+    records.write.mode("overwrite").partitionBy("arrival_day").parquet(f"{landed_dir}/batch={batch_id}")
 
 
 def _run(writer, interval: str | None = None):
@@ -77,22 +86,20 @@ def run_dedupe(
     source_dir: str,
     table_dir: str,
     checkpoint_dir: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = FILES_PER_BATCH,
     interval: str | None = None,
 ):
-    """Lands every record exactly once in a Parquet table (file sink with its commit log)."""
-    stream = deduplicated(read_feed_stream(spark, source_dir, max_files_per_trigger))
-    return _run(
-        stream.writeStream.format("parquet")
-        .option("path", table_dir)
-        .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append"),
-        interval,
-    )
+    """Lands every record exactly once in a Parquet table, read with ``read_deduped``."""
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        _land(first_deliveries(batch, batch_id, table_dir), table_dir, batch_id)
+
+    stream = read_feed_stream(spark, source_dir, max_files_per_trigger)
+    return _run(stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint_dir), interval)
 
 
 def read_deduped(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(table_dir)
+    return spark.read.schema(FEED_SCHEMA).parquet(table_dir).select(FEED_SCHEMA.names)
 
 
 def _batch_path(base: str, part: str, batch_id: int) -> str:
@@ -114,7 +121,7 @@ def run_daily_rollup(
     source_dir: str,
     out_dir: str,
     checkpoint_dir: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = FILES_PER_BATCH,
     interval: str | None = None,
 ):
     """Maintains daily views per page from the feed stream.
@@ -125,7 +132,7 @@ def run_daily_rollup(
     """
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = first_deliveries(batch, batch_id, f"{out_dir}/landed").persist()
         with_reason = FD.with_reason(batch)
         _write_batch(with_reason.filter(F.col("reason").isNotNull()).select("rec_id", "reason"), out_dir, "quarantine", batch_id)
         valid = daily_counted(with_reason.filter(F.col("reason").isNull()).drop("reason"))
@@ -134,9 +141,10 @@ def run_daily_rollup(
             F.sum("views").alias("views"), F.count(F.lit(1)).alias("records")
         )
         _write_batch(parts, out_dir, "parts", batch_id)
+        _land(batch.select("rec_id", "arrival_day"), f"{out_dir}/landed", batch_id)
         batch.unpersist()
 
-    stream = deduplicated(read_feed_stream(spark, source_dir, max_files_per_trigger))
+    stream = read_feed_stream(spark, source_dir, max_files_per_trigger)
     return _run(stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint_dir), interval)
 
 
@@ -158,14 +166,14 @@ def run_project_hourly(
     source_dir: str,
     out_dir: str,
     checkpoint_dir: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = FILES_PER_BATCH,
     interval: str | None = None,
 ):
     """Hourly views per project in one-hour windows that close 48 hours after
     they end: a valid record counts only if it arrives before ``hour + 49h``."""
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = first_deliveries(batch, batch_id, f"{out_dir}/landed").persist()
         valid = FD.clean(batch).withColumn("project", FD.normalised_project())
         on_time = F.col("loaded_at") < F.col("hour") + F.expr("INTERVAL 49 HOURS")
         _write_batch(valid.filter(~on_time), out_dir, "late", batch_id)
@@ -173,9 +181,10 @@ def run_project_hourly(
             F.sum("views").alias("views"), F.count(F.lit(1)).alias("records")
         )
         _write_batch(parts, out_dir, "parts", batch_id)
+        _land(batch.select("rec_id", "arrival_day"), f"{out_dir}/landed", batch_id)
         batch.unpersist()
 
-    stream = deduplicated(read_feed_stream(spark, source_dir, max_files_per_trigger))
+    stream = read_feed_stream(spark, source_dir, max_files_per_trigger)
     return _run(stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint_dir), interval)
 
 
