@@ -87,6 +87,19 @@ def test_walk_forward_mape(x):
     assert ape_fixed.mean() == pytest.approx(5.064934, abs=1e-6)
 
 
+def test_refits_reach_a_denser_search(x):
+    """Series whose moving-average part is close to its bound have narrow peaks there."""
+    rng = np.random.default_rng(5)
+    e = rng.normal(0, 0.1, (8, 549))
+    w = e[:, 1:] - np.linspace(0.9, 0.995, 8)[:, None] * e[:, :-1]
+    w[:, 1:] += 0.2 * w[:, :-1]
+    pref = np.arange(488, 548, 5)
+    found = arima.fit(w, pref)["loglik"]
+    dense = arima.fit(w, pref, grid_points=120, starts=5, margin=8.0, iterations=30)["loglik"]
+    assert (dense - found).max() < 0.01
+    assert (dense - found > 1e-3).mean() <= 0.02
+
+
 def test_no_leakage(x):
     """Changing day t never changes a forecast for day t or earlier."""
     y = np.log(x)

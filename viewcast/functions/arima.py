@@ -31,6 +31,13 @@ import numpy as np
 
 BOUND = 0.999
 LOG_2PI = math.log(2.0 * math.pi)
+#: Rounds in which the prefixes of a series try the maxima of shorter ones, and the gain in
+#: log-likelihood and first step with which one starts again from such a point.
+EXCHANGES = 3
+EXCHANGE_GAIN = 1e-5
+RESTART_STEP = 0.01
+#: Shares of the shortest prefix that are fitted along, to lend it their maxima.
+HELPERS = np.array([0.8, 0.84, 0.876, 0.912, 0.94, 0.967, 0.985])
 
 
 def _scan(w, lane_series, phi, theta, lane_prefix):
@@ -113,11 +120,15 @@ def fit(w, prefixes, grid_points=40, iterations=14, starts=2, margin=3.0):
 
     Search: a coarse grid scored for all prefixes in one scan, then, from the best
     ``starts`` local maxima of the grid, a shrinking pattern search with a
-    quadratic (Newton) candidate per step, all vectorised.
+    quadratic (Newton) candidate per step, all vectorised. A narrow peak missed this
+    way is usually met for a slightly shorter prefix, so every prefix also tries the
+    maxima of shorter ones; it never uses data behind its own end.
     ``mu`` and ``sigma2`` are always profiled out exactly.
     """
     w = np.asarray(w, dtype=np.float64)
-    prefixes = np.asarray(prefixes, dtype=np.int64)
+    wanted = np.asarray(prefixes, dtype=np.int64)
+    helpers = np.maximum(1, np.round(wanted.min() * HELPERS).astype(np.int64))
+    prefixes = np.unique(np.concatenate((helpers, wanted)))
     n_series = w.shape[0]
     n_pref = prefixes.shape[0]
     grid = _grid(grid_points)
@@ -176,6 +187,41 @@ def fit(w, prefixes, grid_points=40, iterations=14, starts=2, margin=3.0):
     lanes_s, lanes_p = all_s[sel], all_p[sel]
     c_phi, c_th, c_ll = all_phi[sel], all_th[sel], all_ll[sel]
     step = np.maximum(spacing[np.searchsorted(grid, c_phi)], spacing[np.searchsorted(grid, c_th)])
+    c_phi, c_th, c_ll = _refine(w, lanes_s, lanes_p, c_phi, c_th, c_ll, step, iterations)
+
+    all_ll = np.full(all_ll.shape[0], -np.inf)
+    all_ll[sel] = c_ll
+    all_phi[sel] = c_phi
+    all_th[sel] = c_th
+    pick = np.argmax(all_ll.reshape(n_series * n_pref, starts), axis=1)
+    rows = np.arange(n_series * n_pref)
+    c_ll = all_ll.reshape(-1, starts)[rows, pick]
+    c_phi = all_phi.reshape(-1, starts)[rows, pick]
+    c_th = all_th.reshape(-1, starts)[rows, pick]
+    lanes_s = np.repeat(np.arange(n_series), n_pref)
+    lanes_p = np.tile(prefixes, n_series)
+
+    # Stage 3: a prefix that gains by the maximum of a shorter one is refined again from there.
+    for _ in range(EXCHANGES):
+        t_phi, t_th, t_ll = _best_of_shorter(w, prefixes, c_phi, c_th)
+        gain = np.flatnonzero(t_ll > c_ll + EXCHANGE_GAIN)
+        if not gain.size:
+            break
+        c_phi[gain], c_th[gain], c_ll[gain] = _refine(
+            w, lanes_s[gain], lanes_p[gain], t_phi[gain], t_th[gain], t_ll[gain], np.full(gain.size, RESTART_STEP), iterations
+        )
+    saa, sab, sbb, slr, ha, hb = _scan(w, lanes_s, c_phi, c_th, lanes_p)
+    ll, mu, sigma2 = _concentrated(saa, sab, sbb, slr, lanes_p.astype(np.float64))
+    found = {"mu": mu, "phi": c_phi, "theta": c_th, "sigma2": sigma2, "loglik": ll, "h_next": ha - mu * hb}
+    at = np.searchsorted(prefixes, wanted)
+    return {k: v.reshape(n_series, n_pref)[:, at] for k, v in found.items()}
+
+
+def _refine(w, lanes_s, lanes_p, c_phi, c_th, c_ll, step, iterations):
+    """Climbs from one start per lane; returns ``(phi, theta, loglik)`` of the best points met.
+
+    A shrinking pattern search with a quadratic (Newton) candidate per step.
+    """
     newton_phi = c_phi.copy()
     newton_th = c_th.copy()
     k = 7
@@ -219,28 +265,18 @@ def fit(w, prefixes, grid_points=40, iterations=14, starts=2, margin=3.0):
         # Newton point improves, keep the step so narrow ridges can be followed.
         step = np.where(better, step, step / 3.0)
         step = np.maximum(step, 1e-7)
-
-    all_ll = np.full(all_ll.shape[0], -np.inf)
-    all_ll[sel] = c_ll
-    all_phi[sel] = c_phi
-    all_th[sel] = c_th
-    pick = np.argmax(all_ll.reshape(n_series * n_pref, starts), axis=1)
-    rows = np.arange(n_series * n_pref)
-    c_phi = all_phi.reshape(-1, starts)[rows, pick]
-    c_th = all_th.reshape(-1, starts)[rows, pick]
-    lanes_s = np.repeat(np.arange(n_series), n_pref)
-    lanes_p = np.tile(prefixes, n_series)
-    saa, sab, sbb, slr, ha, hb = _scan(w, lanes_s, c_phi, c_th, lanes_p)
-    ll, mu, sigma2 = _concentrated(saa, sab, sbb, slr, lanes_p.astype(np.float64))
-    shape = (n_series, n_pref)
-    return {
-        "mu": mu.reshape(shape),
-        "phi": c_phi.reshape(shape),
-        "theta": c_th.reshape(shape),
-        "sigma2": sigma2.reshape(shape),
-        "loglik": ll.reshape(shape),
-        "h_next": (ha - mu * hb).reshape(shape),
-    }
+    return c_phi, c_th, c_ll
+
+
+def _best_of_shorter(w, prefixes, phi, theta):
+    """For each series and prefix, the best of the points ``(phi, theta)`` given for it and the shorter prefixes."""
+    n_series, n_pref = w.shape[0], prefixes.shape[0]
+    stats = _scan_prefixes(w, np.repeat(np.arange(n_series), n_pref), phi, theta, prefixes)
+    ll, _, _ = _concentrated(*stats, prefixes.astype(np.float64))
+    ll = np.where(np.isfinite(ll), ll, -np.inf).reshape(n_series, n_pref, n_pref)
+    ll = np.where(np.triu(np.ones((n_pref, n_pref), bool)), ll, -np.inf)
+    pick = (np.argmax(ll, axis=1) + n_pref * np.arange(n_series)[:, None]).ravel()
+    return phi[pick], theta[pick], ll.max(axis=1).ravel()
 
 
 def _axis_offsets(c, step):
