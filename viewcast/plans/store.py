@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewcast.functions.language import language_of
-from viewcast.operators.series import modelled
+from viewcast.operators.series import PRESENT_ONLY, modelled, series_arrays
 from viewcast.operators.store import export_values, merge_into_store, read_store, repeated_keys, write_store
 from viewcast.plans.common import SQL_DAY, SQL_LANGUAGE, SQL_MODELLED, output_dir, wide_views, wide_views_next
 from viewcast.sources.wide import day_columns
@@ -91,29 +93,24 @@ SELECT page, 'added' FROM (SELECT DISTINCT page FROM wide_views_next EXCEPT SELE
 def merged_language_daily_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily mean views per page of each language over the merged span of both exports.
 
-    The merge keeps, per page and day, the later export's value when it has one;
-    one shuffle on ``(page, day)`` picks it. A language's denominator is its number
-    of distinct pages in either export.
+    The merge keeps, per page and day, the later export's value when it has one. The
+    exports meet as one array per page, and only sums per language and day are shuffled
+    after that. A language's denominator is its number of distinct pages in either export.
     """
-    first = wide_views(spark, data_dir)
-    nxt = wide_views_next(spark, data_dir)
-    days = sorted({d for _, d in day_columns(first)} | {d for _, d in day_columns(nxt)})
-    values = export_values(first).withColumn("prio", F.lit(0)).unionByName(
-        export_values(nxt).withColumn("prio", F.lit(1))
-    )
-    merged = values.groupBy("page", "day").agg(F.max_by("views", "prio").alias("views"))
-    tagged = modelled(merged.withColumn("language", language_of("page")))
-    sums = tagged.groupBy("language", "day").agg(F.sum("views").alias("total"))
-    pages = modelled(
-        first.select("page").unionByName(nxt.select("page")).distinct().withColumn("language", language_of("page"))
-    ).groupBy("language").agg(F.count(F.lit(1)).alias("n_pages"))
-    calendar = pages.select(
-        "language", "n_pages", F.explode(F.sequence(F.lit(days[0]), F.lit(days[-1]))).alias("day")
-    )
-    joined = calendar.join(sums, ["language", "day"], "left")
-    return joined.select(
-        "language", "day", (F.coalesce("total", F.lit(0.0)) / F.col("n_pages")).alias("mean_views")
+    exports = {"earlier": wide_views(spark, data_dir), "later": wide_views_next(spark, data_dir)}
+    places = {name: {day: i for i, (_, day) in enumerate(day_columns(wide))} for name, wide in exports.items()}
+    start, end = min(map(min, places.values())), max(map(max, places.values()))
+    calendar = [start + timedelta(days=n) for n in range((end - start).days + 1)]
+    earlier, later = (
+        series_arrays(modelled(wide.withColumn("language", language_of("page"))).drop("language"), ["page"], "page", how=PRESENT_ONLY)
+        .select("page", F.col("values").alias(name))
+        for name, wide in exports.items()
     )
+    at = {name: F.lit([found.get(day, -1) for day in calendar]) for name, found in places.items()}
+    merged = F.zip_with(at["later"], at["earlier"], lambda n, m: F.coalesce(F.get("later", n), F.get("earlier", m)))
+    values = earlier.join(later, "page", "full").select(language_of("page").alias("language"), F.posexplode(merged).alias("t", "views"))
+    means = values.groupBy("language", "t").agg((F.coalesce(F.sum("views"), F.lit(0.0)) / F.count(F.lit(1))).alias("mean_views"))
+    return means.select("language", F.date_add(F.lit(start), F.col("t")).alias("day"), "mean_views")
 
 
 MERGED_LANGUAGE_DAILY_MEANS_SQL = f"""WITH {PRESENT_VALUES_SQL},
