@@ -154,6 +154,58 @@ def test_repeated_passages(docs, empty, texts):
     assert passages.repeated_passages(empty).count() == 0
 
 
+def passages_between(spark, *texts):
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return sorted(tuple(r) for r in passages.repeated_passages(rows).collect())
+
+
+def distinct_words(name: str, size: int) -> str:
+    return " ".join(f"{name}{n}" for n in range(size))
+
+
+def test_two_passages_far_apart_are_both_found(spark):
+    a, b = distinct_words("a", 400), distinct_words("b", 200)
+    found = passages_between(spark, f"{a} {distinct_words('x', 60)} {b}", f"{a} {distinct_words('y', 60)} {b}")
+    assert found == [(1, 0, 400, 0, 0, 400, 1.0), (1, 460, 660, 0, 460, 660, 1.0)]
+
+
+def test_passages_around_a_short_insertion_are_found(spark):
+    a, b = distinct_words("a", 55), distinct_words("b", 55)
+    found = passages_between(spark, f"{a} {b}", f"{a} {distinct_words('y', 30)} {b}")
+    assert [r[1:3] for r in found] == [(0, 55), (85, 140)]
+
+
+def test_earlier_phrases_do_not_hide_a_shared_passage(spark):
+    words = distinct_words("a", 60).split()
+    parts = [" ".join(words[n : n + 20]) for n in range(0, 60, 10)]
+    found = passages_between(spark, *parts, " ".join(words), " ".join(words))
+    assert found == [(7, 0, 60, 6, 0, 60, 1.0)]
+
+
+def test_shortest_passages_are_found(spark):
+    rows = [(2 * n + k, f"{distinct_words(f'x{n}y{k}', 20)} {distinct_words(f'a{n}b', 50)} {distinct_words(f'z{n}y{k}', 20)}") for n in range(300) for k in (0, 1)]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.id, r.word_start, r.word_end) for r in found) == [(2 * n + 1, 20, 70) for n in range(300)]
+
+
+def test_edited_passages_are_found(spark):
+    """Every tenth word changed, and words changed at random down to the least similarity."""
+    rows, draw = [], random.Random(4)
+    for n in range(400):
+        words = distinct_words(f"a{n}b", 60 if n < 200 else 100).split()
+        changed = range(5, 60, 10) if n < 200 else draw.sample(range(100), 18)
+        rows += [(2 * n, " ".join(words)), (2 * n + 1, " ".join("edit" if k in changed else w for k, w in enumerate(words)))]
+    found = {r.id // 2 for r in passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found >= set(range(200))
+    assert len(found - set(range(200))) >= 0.8 * 200
+
+
+def test_crowded_seeds_are_matched_to_the_first_document(spark):
+    line = distinct_words("a", 50)
+    found = passages_between(spark, *[f"{distinct_words(f'x{n}y', 9)} {line}" for n in range(300)])
+    assert [r for r in found if r[3] == 0] == [(n, 9, 59, 0, 9, 59, 1.0) for n in range(1, 300)]
+
+
 def test_benchmark_items_are_found(spark, docs, empty, texts):
     known = dict(texts)
     inside = " ".join(known[4].split()[50:80])
