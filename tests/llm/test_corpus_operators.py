@@ -337,6 +337,21 @@ def test_chat_windows_round_trip(spark):
         assert r.formatted_chars == sum(len(w.text) for w in rows if w.conv_id == r.conv_id)
 
 
+def test_long_system_turns_are_repeated():
+    windows = chat.Windows(1, 100)
+    turns = [("system", "rules", 60)] + [("user", f"turn {n}", 15) for n in range(8)]
+    found = [w for t in turns for w in windows.add(*t)] + [windows.close()]
+    assert len(found) > 2 and all(chat.read_turns(w["text"])[0] == ("system", "rules") and w["tokens"] <= 100 for w in found)
+    assert [t for w in found for t in chat.read_turns(w["text"], w["repeated"])] == [t[:2] for t in turns]
+
+
+def test_history_makes_room_for_the_next_turn():
+    windows = chat.Windows(1, 100)
+    turns = [("system", "rules", 5), ("user", "a", 80), ("assistant", "b", 15), ("user", "c", 90)]
+    found = [w for t in turns for w in windows.add(*t)] + [windows.close()]
+    assert [w["tokens"] for w in found] == [100, 95]
+
+
 def test_pipeline_keeps_clean_documents(spark, small_dir):
     import corpus_pipeline
 

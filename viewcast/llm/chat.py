@@ -2,9 +2,11 @@
 
 A window holds whole turns. Running sums of the turns' tokens decide where one ends: the next
 turn opens a new window when the sum since the last start would pass the budget. Later
-windows repeat the opening system turn and up to ``HISTORY`` turns before them, as far as
-they take no more than a quarter of the budget. Only assistant texts that a window shows for
-the first time count towards the loss. A turn beyond the budget has a window to itself.
+windows repeat the opening system turn, and up to ``HISTORY`` turns before them as far as
+both take no more than a quarter of the budget and leave room for the next turn. Only assistant
+texts that a window shows for the first time count towards the loss. A turn too long for the
+room beside the system turn is the only new one of its window, which then passes the budget. A system turn
+that fills the whole budget is not repeated.
 
 Turns are marked as ``<|role|>text<|end|>``. Whatever looks like a control string inside a text or
 role gets a backslash after its first character (one more if it has some), which reading
@@ -65,6 +67,9 @@ class Windows:
         turn = (role, text, tokens)
         if self.now and self.sum + tokens - self.start > self.budget:
             yield self.close()
+        while not self.now and self.before and self.before[-1] is not self.system and self.sum + tokens - self.start > self.budget:
+            oldest = self.before.pop(int(self.before[0] is self.system))
+            self.start += oldest[2]
         if not self.number and not self.now and role == "system":
             self.system = turn
         self.now.append(turn)
@@ -85,9 +90,8 @@ class Windows:
 
     def _repeat(self) -> None:
         """Chooses what the next window repeats; its own turns may then take what is left of the budget."""
-        room = self.budget // 4
-        first = [self.system] if self.system and self.system[2] <= room else []
-        room -= sum(t[2] for t in first)
+        first = [self.system] if self.system and self.system[2] < self.budget else []
+        room = self.budget // 4 - sum(t[2] for t in first)
         latest = []
         for turn in reversed(self.now[-HISTORY:]):
             if turn is self.system or turn[2] > room:
