@@ -128,6 +128,15 @@ def test_packing_holds_every_token_once(docs, empty, texts):
     assert packing.pack(empty, path).count() == 0
 
 
+def test_windows_are_filled_with_neighbours_first():
+    """Short documents of two topics in turn: a window takes all of one before the other."""
+    draw = np.random.default_rng(2)
+    shard = packing.Shard([np.append(draw.permutation(8)[:5] + 10 * (n % 2) + 1, 0) for n in range(80)])
+    packer = packing.Packer(240, 0)
+    packer.pack(list(range(80)), shard)
+    assert [{p[0] % 2 for p in packer.pieces if p[5] == s} for s in (0, 1)] == [{0}, {1}]
+
+
 def test_packing_keeps_case_and_control_strings_apart():
     words, reader = packing.WordTokens(packing.word_vocabulary()), Tokenizer.from_file(packing.word_vocabulary())
     for text in ("It's ok., a.b, X'S", "a <|endoftext|> b", "A <|ENDOFTEXT|> B", "x y  z", "ΟΔΟΣ, 12,5%."):

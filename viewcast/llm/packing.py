@@ -98,21 +98,28 @@ class Shard:
         self.owner, self.posted = owner[order], weight[order]
         self.begins = np.concatenate(([0], np.cumsum(spread)))
 
-    def neighbours(self, seed: int) -> np.ndarray:
-        """Unused documents that share a query term with the seed, best first."""
+    def neighbours(self, seed: int) -> Iterator[int]:
+        """Unused documents that share a term with the seed: best first by its query terms, then by its others."""
         own = slice(self.bounds[seed], self.bounds[seed + 1])
         weight, terms = self.weight[own], self.terms[own]
         if len(terms) > QUERY_TERMS:
-            terms = terms[np.argpartition(-weight, QUERY_TERMS)[:QUERY_TERMS]]
+            terms = terms[np.argpartition(-weight, QUERY_TERMS)]
+        for some in (terms[:QUERY_TERMS], terms[QUERY_TERMS:]):
+            if len(some):
+                yield from self._ranked(some)
+
+    def _ranked(self, terms: np.ndarray) -> Iterator[int]:
+        """Unused documents that hold one of the terms, best first; all but the first few are sorted only when asked for."""
         lists = [slice(self.begins[t], self.begins[t + 1]) for t in terms]
-        if not lists:
-            return np.empty(0, np.int64)
         score = np.bincount(np.concatenate([self.owner[x] for x in lists]), np.concatenate([self.posted[x] for x in lists]), len(self.free))
         score[~self.free] = 0
         few = min(8, len(score) - 1)
         best = np.argpartition(-score, few)[: few + 1]
         best = best[np.argsort(-score[best], kind="stable")]
-        return best[score[best] > 0]
+        yield from best[score[best] > 0].tolist()
+        score[best] = 0
+        rest = np.flatnonzero(score > 0)
+        yield from rest[np.argsort(-score[rest], kind="stable")].tolist()
 
 
 class Packer:
@@ -178,7 +185,7 @@ class Packer:
             row = (names[near], shard.tokens[near])
             cut = self.add(row, 0)
             if not self.filled:
-                return (int(near), cut) if cut < len(row[1]) else (None, 0)
+                return (near, cut) if cut < len(row[1]) else (None, 0)
         return None, 0
 
 
