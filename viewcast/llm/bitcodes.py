@@ -6,8 +6,8 @@ one bit each. Two numbers correct for what the signs lose: the distance, and how
 the signs fit the direction. With them, the signs give an unbiased estimate of the inner product
 with any query, and a bound on its error that holds with high probability.
 
-A search estimates all products of a block, computes the exact ones of the ``k`` best estimates,
-and then those of every vector whose estimate could still reach the worst of these within its error bound.
+A search estimates all products of a block and computes the exact ones of the best estimates. Then it computes
+those of every vector whose estimate could still reach the ``k``-th of these within its error bound.
 """
 
 from __future__ import annotations
@@ -24,12 +24,15 @@ from viewcast.llm.common import stored, work_dir
 from viewcast.llm.vectors import column_sums, finite, matrix, one_row_an_id, search_blocks
 from viewcast.plans.common import table
 
-#: Standard errors by which an estimate may be off before its vector is passed over: about 1 in 160 is.
-ERROR_BOUND = 2.5
+#: Standard errors by which an estimate may be too low before its vector is passed over: about 1 in 44 is.
+ERROR_BOUND = 2.0
 SEED = 20
-#: Queries whose estimates are held at once, and pairs whose exact products are.
+#: Times ``k`` vectors that are ranked exactly first, by their estimates.
+FIRST_RANKED = 5
+#: Queries whose estimates are held at once.
 QUERIES_AT_ONCE = 128
-PAIRS_AT_ONCE = 65_536
+#: Relative difference that the order of additions can make.
+ROUNDING = 1e-9
 
 
 def rotation(size: int) -> np.ndarray:
@@ -109,21 +112,17 @@ def nearest(codes: OneBitCodes, queries: DataFrame, k: int = 20, error_bound: fl
             some = slice(start, start + QUERIES_AT_ONCE)
             estimates = turned[some] @ signs.T * scale + (points[some] @ centres[size]).astype(np.float32)[:, None]
             estimates[names[some, None] == ids] = -np.inf
-            best = np.argpartition(-estimates, min(k, len(ids)) - 1, axis=1)[:, :k]
-            first = np.einsum("qkd,qd->qk", vectors[best], points[some])
-            first[np.isneginf(np.take_along_axis(estimates, best, axis=1))] = -np.inf
-            worst = first.min(axis=1) if len(ids) >= k else np.full(len(first), -np.inf)
+            first = np.argpartition(-estimates, min(FIRST_RANKED * k, len(ids)) - 1, axis=1)[:, : FIRST_RANKED * k]
             reach = np.linalg.norm(points[some], axis=1).astype(np.float32)[:, None] * spread
-            chosen = estimates + reach >= worst[:, None].astype(np.float32)
-            np.put_along_axis(chosen, best, True, axis=1)
-            query, row = np.nonzero(chosen & ~np.isneginf(estimates))
-            parts = range(0, len(query), PAIRS_AT_ONCE)
-            scores = [np.einsum("ij,ij->i", vectors[row[n : n + PAIRS_AT_ONCE]], points[some][query[n : n + PAIRS_AT_ONCE]]) for n in parts]
-            scores = np.concatenate(scores) if scores else np.empty(0)
-            order = np.lexsort((ids[row], -scores, query))
-            place = np.arange(len(order)) - np.searchsorted(query[order], query[order])
-            order = order[place < k]
-            found.append((names[some][query[order]], ids[row[order]], scores[order]))
+            for name, point, guess, most, best in zip(names[some], points[some], estimates, estimates + reach, first):
+                best = best[guess[best] > -np.inf]
+                scores = vectors[best] @ point
+                worst = np.partition(scores, len(best) - k)[len(best) - k] if len(best) >= k else -np.inf
+                rows_left = np.union1d(np.flatnonzero(most >= worst), best)
+                rows_left = rows_left[vectors[rows_left] @ point >= worst - ROUNDING * abs(worst)] if worst > -np.inf else best
+                scores = np.einsum("ij,j->i", vectors[rows_left], point)
+                order = np.lexsort((ids[rows_left], -scores))[:k]
+                found.append((np.full(len(order), name), ids[rows_left[order]], scores[order]))
         return pa.table(dict(zip(("query_id", "id", "score"), map(np.concatenate, zip(*found)))))
 
     near = search_blocks(codes.rows, one_row_an_id(_usable(queries), "vector"), search, "query_id long, id long, score double")

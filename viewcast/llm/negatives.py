@@ -55,7 +55,7 @@ class SortedLists:
             new = np.flatnonzero(fresh & fit)
             rows, scores = np.concatenate((rows, new)), np.concatenate((scores, self.vectors[new] @ anchor))
             inside = [np.flatnonzero((scores >= low) & (scores <= high)) for low, high in windows]
-            if end == size:
+            if met.all():
                 break
             threshold = int(self.values[np.where(down, size - end, end - 1), used] @ anchor[used])
             if all(threshold < (low if len(own) < k else np.partition(scores[own], len(own) - k)[len(own) - k]) for own, (low, _) in zip(inside, windows)):

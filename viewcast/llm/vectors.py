@@ -9,9 +9,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewcast.session import default_partitions
+
 #: Rows and queries that meet in one call of a blockwise search. Larger blocks move less data, smaller ones need less memory.
 SLICE_ROWS = 16_384
-GROUP_QUERIES = 4_096
+GROUP_QUERIES = 1_024
 
 
 def finite(vector: Column) -> Column:
@@ -72,16 +74,18 @@ def search_blocks(
     hashes of the ids, so that a lost task finds the same ones again. Their sizes do not grow with the tables.
     """
 
+    tasks = default_partitions(rows.sparkSession)
+
     def dealt(df: DataFrame, block: str, size: int, other: str, others: int) -> DataFrame:
         mine = F.pmod(F.xxhash64("id"), F.lit(size)).cast("int").alias(block)
         every = F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other)
-        return df.select("*", F.size("vector").alias("size"), mine, every)
+        return df.select("*", F.size("vector").alias("size"), mine, every).repartition(tasks, *keys).groupBy(*keys)
 
     slices = max(1, -(-rows.count() // slice_rows))
     groups = max(1, -(-queries.count() // group_queries))
     keys = ["size", "slice", "group"]
-    left = dealt(rows, "slice", slices, "group", groups).groupBy(*keys)
-    right = dealt(queries, "group", groups, "slice", slices).groupBy(*keys)
+    left = dealt(rows, "slice", slices, "group", groups)
+    right = dealt(queries, "group", groups, "slice", slices)
 
     def run(found: pa.Table, asked: pa.Table) -> pa.Table:
         if found.num_rows and asked.num_rows:
