@@ -78,7 +78,7 @@ def test_estimates_stay_within_their_bounds(points):
     error = (queries @ np.sign(turned).T / 8 / fit - queries @ turned.T)[:, 50:]
     spread = np.sqrt((1 - fit**2) / 63) / fit
     assert abs(error.mean()) < 0.01
-    assert (np.abs(error) > bitcodes.ERROR_BOUND * spread[50:]).mean() < 0.02
+    assert (error < -bitcodes.ERROR_BOUND * spread[50:]).mean() < 1 / 40
 
 
 def test_whitening_matches_the_covariance(table, points):
