@@ -12,7 +12,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from viewcast.functions.language import MODELLED_LANGUAGES
 from viewcast.operators import modeling as M
+from viewcast.operators import orders
 from viewcast.operators.series import language_long, language_series, long_to_arrays, page_series
 from viewcast.plans.common import output_dir, page_tasks, wide_views
 from viewcast.plans.diagnostics import stationarity_report_frame
@@ -236,6 +238,15 @@ def language_forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def arima_order_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likelihood and information criterion of ARMA orders up to (2, 2) for each language's log differences.
+
+    Every series is a task of its own.
+    """
+    series = _language_arrays(spark, data_dir).repartition(len(MODELLED_LANGUAGES))
+    return orders.select_order(orders.order_likelihoods(series, K), K).select("language", "p", "q", "loglik", "aic", "selected")
+
+
 # ------------------------------------------------------------- page models
 
 
