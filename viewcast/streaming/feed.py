@@ -116,6 +116,21 @@ def daily_counted(records: DataFrame) -> DataFrame:
     return rows.withColumn("on_time", F.col("loaded_at") < F.date_add("day", 3).cast("timestamp_ntz"))
 
 
+def roll_up_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
+    """Adds one micro-batch to the tables that ``run_daily_rollup`` describes."""
+    batch = first_deliveries(batch, batch_id, f"{out_dir}/landed").persist()
+    with_reason = FD.with_reason(batch)
+    _write_batch(with_reason.filter(F.col("reason").isNotNull()).select("rec_id", "reason"), out_dir, "quarantine", batch_id)
+    valid = daily_counted(with_reason.filter(F.col("reason").isNull()).drop("reason"))
+    _write_batch(valid.filter(~F.col("on_time")).drop("on_time"), out_dir, "late", batch_id)
+    parts = valid.filter(F.col("on_time")).groupBy("project", "title", "day").agg(
+        F.sum("views").alias("views"), F.count(F.lit(1)).alias("records")
+    )
+    _write_batch(parts, out_dir, "parts", batch_id)
+    _land(batch.select("rec_id", "arrival_day"), f"{out_dir}/landed", batch_id)
+    batch.unpersist()
+
+
 def run_daily_rollup(
     spark: SparkSession,
     source_dir: str,
@@ -132,17 +147,7 @@ def run_daily_rollup(
     """
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = first_deliveries(batch, batch_id, f"{out_dir}/landed").persist()
-        with_reason = FD.with_reason(batch)
-        _write_batch(with_reason.filter(F.col("reason").isNotNull()).select("rec_id", "reason"), out_dir, "quarantine", batch_id)
-        valid = daily_counted(with_reason.filter(F.col("reason").isNull()).drop("reason"))
-        _write_batch(valid.filter(~F.col("on_time")).drop("on_time"), out_dir, "late", batch_id)
-        parts = valid.filter(F.col("on_time")).groupBy("project", "title", "day").agg(
-            F.sum("views").alias("views"), F.count(F.lit(1)).alias("records")
-        )
-        _write_batch(parts, out_dir, "parts", batch_id)
-        _land(batch.select("rec_id", "arrival_day"), f"{out_dir}/landed", batch_id)
-        batch.unpersist()
+        roll_up_batch(batch, batch_id, out_dir)
 
     stream = read_feed_stream(spark, source_dir, max_files_per_trigger)
     return _run(stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint_dir), interval)
