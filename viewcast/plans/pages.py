@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from viewcast.operators import modeling, pooled
+from viewcast.operators import modeling, pooled, weekly
 from viewcast.operators.series import PRESENT_ONLY, page_series, series_arrays
 from viewcast.plans.common import SQL_DAY, page_tasks, wide_views, wide_views_next
 from viewcast.sources.wide import day_at, day_columns
 
 TEST_SIZE = 100
+TEST_WEEKS = 14
 SPIKE_HISTORY = 22
 SPIKE_VIEWS = 100
 SPIKE_FACTOR = 5
@@ -106,3 +107,17 @@ def page_horizon_forecast_scored(spark: SparkSession, data_dir: str) -> DataFram
     error = F.when(F.col("actual") != 0, 100 * F.abs(F.col("forecast") - F.col("actual")) / F.col("actual"))
     day = F.date_add(F.lit(days[-1][1]), k).alias("day")
     return rows.select("page", day, "forecast", "actual", error.alias("ape"), "mu", "phi", "theta", "status")
+
+
+def page_week_ahead_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's days of the export's last 14 weeks, each week forecast from the days before it."""
+    wide = wide_views(spark, data_dir)
+    found = weekly.week_ahead(series_arrays(wide, ["page"], how=PRESENT_ONLY), TEST_WEEKS)
+    return found.select("page", day_at(day_columns(wide), F.col("t")).alias("day"), "actual", "last_week", "forecast")
+
+
+def complete_page_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's daily views from its first known day on, with estimates for the days the export lacks."""
+    wide = wide_views(spark, data_dir)
+    found = weekly.complete(series_arrays(wide, ["page"], how=PRESENT_ONLY))
+    return found.select("page", day_at(day_columns(wide), F.col("t")).alias("day"), "views", "estimate")
