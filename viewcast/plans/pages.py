@@ -8,11 +8,14 @@ from pyspark.sql.window import Window
 
 from viewcast.operators import modeling, pooled, weekly
 from viewcast.operators.series import PRESENT_ONLY, page_series, series_arrays
+from viewcast.operators.shifts import level_shifts
 from viewcast.plans.common import SQL_DAY, page_tasks, wide_views, wide_views_next
 from viewcast.sources.wide import day_at, day_columns
 
 TEST_SIZE = 100
 TEST_WEEKS = 14
+#: Pages whose level shifts one task finds: about a minute of work.
+SHIFT_PAGES_PER_TASK = 20_000
 SPIKE_HISTORY = 22
 SPIKE_VIEWS = 100
 SPIKE_FACTOR = 5
@@ -121,3 +124,11 @@ def complete_page_series(spark: SparkSession, data_dir: str) -> DataFrame:
     wide = wide_views(spark, data_dir)
     found = weekly.complete(series_arrays(wide, ["page"], how=PRESENT_ONLY))
     return found.select("page", day_at(day_columns(wide), F.col("t")).alias("day"), "views", "estimate")
+
+
+def page_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a page's traffic moved lastingly to another level, with the levels on both sides."""
+    wide = wide_views(spark, data_dir)
+    series = series_arrays(wide, ["page"], how=PRESENT_ONLY).select("page", "values")
+    found = level_shifts(series.repartition(page_tasks(wide, SHIFT_PAGES_PER_TASK), F.xxhash64("page")))
+    return found.select("page", day_at(day_columns(wide), F.col("t")).alias("day"), "level_before", "level_after")
