@@ -6,9 +6,9 @@ import os
 import pytest
 
 from helpers import assert_frames_match, data_root, duckdb_frame
-from viewcast.plans import diagnostics, feed, forecasting, pages, profile, segments, store, transforms
+from viewcast.plans import diagnostics, feed, forecasting, pages, profile, segments, store, traffic, transforms
 
-MODULES = [segments, transforms, profile, store, feed, diagnostics, forecasting, pages]
+MODULES = [segments, transforms, profile, store, feed, diagnostics, forecasting, pages, traffic]
 
 
 def _cases():

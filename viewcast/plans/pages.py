@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -88,27 +88,40 @@ def pooled_page_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("page", day_at(days, F.col("t")).alias("day"), "actual", "previous", "forecast")
 
 
-def page_horizon_forecast_scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every page's forecast for each day that only the following export covers, with its error.
+def revised_history(wide: DataFrame, following: DataFrame) -> DataFrame:
+    """Each page's history, with values from the following export where it has them: ``page, values, later``.
 
-    The history takes revised values from the following export where it has them. Pages
-    whose series cannot be modelled keep their rows, without a forecast.
+    ``later`` holds the values of the days that only the following export covers, NULL where it has none.
     """
-    wide, following = wide_views(spark, data_dir), wide_views_next(spark, data_dir)
     days, later = day_columns(wide), day_columns(following)
     shift, horizon = (later[0][1] - days[0][1]).days, (later[-1][1] - days[-1][1]).days
     newer = series_arrays(following, ["page"], how=PRESENT_ONLY).select("page", F.col("values").alias("newer"))
     revised = F.transform("values", lambda v, t: F.coalesce(F.get("newer", t - shift), v, F.lit(0.0)))
-    history = series_arrays(wide, ["page"], how=PRESENT_ONLY).join(newer, "page", "left").select("page", revised.alias("values"))
-    fits = modeling.arima_fit(history, ["page"], log_offset=1.0, partitions=page_tasks(wide))
+    history = series_arrays(wide, ["page"], how=PRESENT_ONLY).join(newer, "page", "left")
+    return history.select("page", revised.alias("values"), F.slice("newer", len(days) - shift + 1, horizon).alias("later"))
+
 
-    k, phi = F.col("k"), F.col("phi")
+def level_ahead(k: Column) -> Column:
+    """Log level forecast ``k`` days ahead from the columns of a fitted ARIMA(1,1,1)."""
     step = F.col("forecast_log") - F.col("y_last") - F.col("mu")
-    level = F.col("y_last") + k * F.col("mu") + step * (1 - F.pow(phi, k)) / (1 - phi)
-    rows = fits.join(newer, "page", "left").withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
-    rows = rows.withColumn("forecast", F.exp(level) - 1).withColumn("actual", F.get("newer", k + (len(days) - 1 - shift)))
+    return F.col("y_last") + k * F.col("mu") + step * (1 - F.pow("phi", k)) / (1 - F.col("phi"))
+
+
+def page_horizon_forecast_scored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's forecast for each day that only the following export covers, with its error.
+
+    The history takes revised values from the following export where it has them. Pages
+    whose series cannot be modelled keep their rows, without a forecast.
+    """
+    wide, following = wide_views(spark, data_dir), wide_views_next(spark, data_dir)
+    last_day = day_columns(wide)[-1][1]
+    horizon = (day_columns(following)[-1][1] - last_day).days
+    history = revised_history(wide, following)
+    fits = modeling.arima_fit(history, ["page"], log_offset=1.0, partitions=page_tasks(wide))
+    rows = fits.join(history.select("page", "later"), "page").withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+    rows = rows.withColumn("forecast", F.exp(level_ahead(F.col("k"))) - 1).withColumn("actual", F.get("later", F.col("k") - 1))
     error = F.when(F.col("actual") != 0, 100 * F.abs(F.col("forecast") - F.col("actual")) / F.col("actual"))
-    day = F.date_add(F.lit(days[-1][1]), k).alias("day")
+    day = F.date_add(F.lit(last_day), F.col("k")).alias("day")
     return rows.select("page", day, "forecast", "actual", error.alias("ape"), "mu", "phi", "theta", "status")
 
 
