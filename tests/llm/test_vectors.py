@@ -1,7 +1,6 @@
 """Operators on embedding vectors against brute-force versions, on small rows built here."""
 
 import math
-import struct
 
 import numpy as np
 import pytest
