@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from viewcast.operators import modeling, pooled, weekly
+from viewcast.operators.related import BLOCK_ROWS, encode_steps, orders_needed, related_series
 from viewcast.operators.series import PRESENT_ONLY, page_series, series_arrays
 from viewcast.operators.shifts import level_shifts
-from viewcast.plans.common import SQL_DAY, page_tasks, wide_views, wide_views_next
+from viewcast.plans.common import SQL_DAY, output_dir, page_tasks, wide_views, wide_views_next
 from viewcast.sources.wide import day_at, day_columns
 
 TEST_SIZE = 100
 TEST_WEEKS = 14
 #: Pages whose level shifts one task finds: about a minute of work.
 SHIFT_PAGES_PER_TASK = 20_000
+RELATED_PAGES = 10
+LEAST_CORRELATION = 0.6
 SPIKE_HISTORY = 22
 SPIKE_VIEWS = 100
 SPIKE_FACTOR = 5
@@ -145,3 +150,20 @@ def page_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     series = series_arrays(wide, ["page"], how=PRESENT_ONLY).select("page", "values")
     found = level_shifts(series.repartition(page_tasks(wide, SHIFT_PAGES_PER_TASK), F.xxhash64("page")))
     return found.select("page", day_at(day_columns(wide), F.col("t")).alias("day"), "level_before", "level_after")
+
+
+def related_pages(spark: SparkSession, data_dir: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """For every page, the ten others whose traffic moves most like its own from day to day.
+
+    Pages are compared within blocks of about ``block_rows``; with more pages than that, a few of the weaker pairs are missed.
+    """
+    wide = wide_views(spark, data_dir)
+    pages = wide.agg(F.approx_count_distinct("page")).first()[0]
+    blocks = max(1, -(-pages // block_rows))
+    series = series_arrays(wide, ["page"], how=PRESENT_ONLY)
+    encoded = encode_steps(series, orders_needed(blocks, LEAST_CORRELATION))
+    if blocks > 1:
+        path = f"{output_dir(spark, 'related_pages', data_dir)}/steps-{uuid.uuid4().hex}"
+        encoded.write.parquet(path)
+        encoded = spark.read.schema(encoded.schema).parquet(path)
+    return related_series(encoded, blocks, LEAST_CORRELATION, RELATED_PAGES).withColumnRenamed("other", "other_page")
