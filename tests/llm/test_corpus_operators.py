@@ -104,8 +104,16 @@ def test_language_of_held_out_text(spark):
     assert sum(r.found.language == r.lang for r in known) > 0.95 * len(known)
     assert all(0 <= r.found.score <= 1 for r in found)
     assert {r.found.language for r in found if r.doc_id >= 900} == {"und"}
-    with pytest.raises(ValueError):
-        language.train_on(table.where("false"))
+    assert language.train_on(table.where("false")).languages == []
+
+
+def test_language_without_letters_or_labels(spark):
+    rows = spark.createDataFrame([(1, "½ ² 12", "de"), (2, "plain words", None), (3, None, "en")], "doc_id long, text string, lang string")
+    network = language.train_on(rows)
+    assert network.languages == [] and {tuple(r[0]) for r in rows.select(language.language_of(network)).collect()} == {("und", 0.0)}
+    network = language.train(["plain words here", "mots simples ici"], ["en", "fr"])
+    found = {r.doc_id: r.found.language for r in rows.select("doc_id", language.language_of(network).alias("found")).collect()}
+    assert found[1] == found[3] == "und" != found[2]
 
 
 def test_packing_holds_every_token_once(docs, empty, texts):
@@ -206,7 +214,44 @@ def test_edited_passages_are_found(spark):
         rows += [(2 * n, " ".join(words)), (2 * n + 1, " ".join("edit" if k in changed else w for k, w in enumerate(words)))]
     found = {r.id // 2 for r in passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found >= set(range(200))
-    assert len(found - set(range(200))) >= 0.8 * 200
+    assert len(found - set(range(200))) >= 0.9 * 200
+
+
+def chain_score(pieces: list[tuple[int, int, int]]) -> float:
+    """Seeds of a chain less the cost of those it skips; minus infinity if it goes back or too far."""
+    total = 0.0
+    for k, (a, b, n) in enumerate(pieces):
+        if k:
+            own, other = a - sum(pieces[k - 1][::2]), b - sum(pieces[k - 1][1:])
+            if min(own, other) < 0 or max(own, other) > passages.MAX_GAP + passages.SHINGLE_WORDS - 1:
+                return -math.inf
+            total -= passages.GAP_COST * (own + other)
+        total += n
+    return total
+
+
+def test_best_chain_scores_as_high_as_any():
+    draw, linked = np.random.default_rng(8), 0
+    for _ in range(200):
+        count = draw.integers(1, 10)
+        places, sources = (draw.integers(0, 150, count).astype(np.int32) for _ in range(2))
+        words = draw.choice([5, 7, 12, 42], count).astype(np.int32)
+        pieces = passages.pieces_of(places, sources, words)
+        best = [p[2] for p in pieces]
+        for k, piece in enumerate(pieces):
+            for m in range(k):
+                best[k] = max(best[k], best[m] + chain_score([pieces[m], piece]) - pieces[m][2])
+        own, other = passages.chains_of(places, sources, words)[0]
+        held = [p for p in pieces if (p[0], p[1]) in set(zip(own, other)) and (p[0] + p[2] - 1, p[1] + p[2] - 1) in set(zip(own, other))]
+        assert chain_score(held) == pytest.approx(max(best))
+        linked += len(held) > 1
+    assert linked > 50
+
+
+def test_columns_of_any_name_stay(spark):
+    rows = spark.createDataFrame([(n, distinct_words("a", 60) + " end" * n, n, "x", None) for n in range(3)], "doc_id long, text string, id int, spans string, _id string")
+    left = passages.without_passages(rows, passages.repeated_passages(rows))
+    assert left.columns == rows.columns and {(r.doc_id, r.id, r.spans) for r in left.collect()} >= {(0, 0, "x")}
 
 
 def test_crowded_seeds_are_matched_to_the_first_document(spark):
@@ -250,6 +295,17 @@ def test_byte_chances_sum_to_one(spark, tmp_path):
     assert trie.score(known).mean() > trie.score(noise).mean() + 0.3
 
 
+def test_long_texts_score_the_same_in_chunks(spark, tmp_path):
+    trie = scoring.train_trie(spark.createDataFrame([(prose(n, 300),) for n in range(5)], "text string"), str(tmp_path))
+    data = prose(9, 400).encode() + b"\0"
+    assert trie.total(data, chunk=7) == pytest.approx(trie.total(data)) == pytest.approx(float(trie.score(data).sum(dtype=float)))
+
+
+def test_empty_archives_hold_no_records(spark, tmp_path):
+    (tmp_path / "a.warc").touch()
+    assert warc.read_archives(spark, str(tmp_path)).count() == 0
+
+
 def test_archives_round_trip(spark, tmp_path):
     big, odd = "<p>é" + "x" * 200, "WARC/1.1\r\n\r\nContent-Length: 5\r\n\r\n\r\n"
     rows = [(5, "http://a/", big), (2, None, big), (9, "http://c/\n", big), (1, "http://d/", "small"), (3, "e", "small"), (4, "f", None), (6, "g", odd * 9), (7, "h", "")]
@@ -372,3 +428,15 @@ def test_pipeline_keeps_clean_documents(spark, small_dir):
     assert sizes == sorted(sizes, reverse=True) and sizes[-1] > 150
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, small_dir)
     assert packed.select("doc_id").distinct().count() == sizes[-1]
+
+
+def test_pipeline_stages_take_empty_tables_and_other_columns(spark, small_dir):
+    import corpus_pipeline
+
+    docs = spark.createDataFrame([(1, "plain words without a label", 7)], "doc_id long, text string, found int").selectExpr("*", "string(null) as lang")
+    for rows in (docs, docs.where("false")):
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            kept = stage(spark, rows, small_dir)
+            assert kept.columns == docs.columns and kept.collect() == rows.collect()
+        packed = corpus_pipeline.STAGES[-1][1](spark, rows, small_dir)
+        assert packed.select("doc_id").distinct().count() == rows.count()

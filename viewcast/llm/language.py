@@ -12,7 +12,6 @@ is a few kilobytes and goes to every task; prediction needs no shuffle.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,7 +29,6 @@ FILTERS = 16
 VECTOR = 8
 ROWS_PER_LANGUAGE = 1500
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 #: Windows in one matrix product, so that its operands stay in cache.
 _CHUNK = 64
 
@@ -134,8 +132,8 @@ def train_on(docs: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE, id_col
     """Fits a network to ``docs`` (``text`` and ``lang``; rows where either is missing or the text has no letter are left out).
 
     Chooses about ``rows_per_language`` texts of each language by a hash of their id, the
-    same for the same rows, and brings two snippets of each to the driver. Raises
-    ``ValueError`` when no row is labelled.
+    same for the same rows, and brings two snippets of each to the driver. When no row is
+    labelled, the network knows no language.
     """
     known = docs.select(F.col(id_column).alias("id"), F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"))
     known = known.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
@@ -146,20 +144,20 @@ def train_on(docs: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE, id_col
     snippets = chosen.select("lang", F.explode(F.array(*[F.substring("text", place(k), F.lit(WINDOW)) for k in (1, 2)])).alias("snippet"))
     rows = sorted(snippets.where(F.col("snippet").rlike(r"\p{L}")).collect())
     if not rows:
-        raise ValueError("no labelled text to learn languages from")
+        return ByteNetwork([], *[np.empty(0, np.float32)] * 5)
     return train([r.snippet for r in rows], [r.lang for r in rows])
 
 
 def language_of(network: ByteNetwork, text: str | Column = "text") -> Column:
     """Struct ``language, score`` of a text column: the likeliest language of the whole text and its probability.
 
-    A missing text, or one without a letter, has language ``und`` and score 0.
+    A missing text, or one without a letter, has language ``und`` and score 0; so has every text if the network knows no language.
     """
 
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
-            able = [i for i, t in enumerate(texts) if t is not None and _LETTER.search(t)]
+            able = [i for i, t in enumerate(texts) if network.languages and t is not None and any(map(str.isalpha, t))]
             for part in _portions([texts.iloc[i] for i in able], able):
                 windows, owner, size = windows_of([t for t, _ in part])
                 summed = np.zeros((len(part), len(network.languages)))

@@ -128,9 +128,9 @@ class ArchiveReader(DataSourceReader):
         found = [root] if system.get_file_info(root).type == fs.FileType.File else fs.FileSelector(root)
         listed = system.get_file_info(found)
         files = sorted((i.path, i.size) for i in listed if i.type == fs.FileType.File and i.base_name[0] not in "._")
-        parts, size = [], PARTITION_BYTES
+        parts, size = [], 0
         for name, own in files:
-            if size + own > PARTITION_BYTES:
+            if not parts or size + own > PARTITION_BYTES:
                 parts.append([])
                 size = 0
             parts[-1].append(name)
