@@ -17,10 +17,16 @@ MIN_LANGUAGE_SCORE = 0.4
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents without letters and those that look like none of the known languages."""
+    """Drops documents without letters and those that look like none of the known languages.
+
+    A table without any labelled text gives no language to know, and stays whole.
+    """
     network = language.train_on(docs)
-    found = docs.withColumn("_found", language.language_of(network))
-    kept = (F.col("_found.language") != language.UNDETERMINED) & (F.col("_found.score") >= MIN_LANGUAGE_SCORE)
+    if not network.languages:
+        return docs
+    name = common.free_name(docs, "found")
+    found = docs.withColumn(name, language.language_of(network))
+    kept = (F.col(f"{name}.language") != language.UNDETERMINED) & (F.col(f"{name}.score") >= MIN_LANGUAGE_SCORE)
     return found.where(kept).select(docs.columns)
 
 
