@@ -168,3 +168,20 @@ def test_fit_reaches_dense_grid_maximum_near_the_bound():
     stats = arima._scan_prefixes(w, np.zeros(gp.size, dtype=int), gp.ravel(), gt.ravel(), np.array([548]))
     ll, _, _ = arima._concentrated(*(v[:, 0] for v in stats), 548.0)
     assert fit["loglik"][0, 0] >= np.nanmax(ll) - 1e-9
+
+
+def test_surface_equals_the_exact_likelihood():
+    """One scan gives the likelihood of every prefix at any parameters, the bounds included."""
+    rng = np.random.default_rng(11)
+    w, prefixes = rng.normal(0, 0.2, (3, 548)), np.array([2, 60, 548])
+    surface = arima.Surface(w, prefixes, 0.08)
+    series, prefix = rng.integers(0, 3, 500), rng.integers(0, 3, 500)
+    phi, theta = rng.uniform(-arima.BOUND, arima.BOUND, 500), np.tanh(rng.uniform(-3.8, 3.8, 500))
+    phi[:4], theta[:4] = arima.BOUND * np.array([1, 1, -1, -1]), arima.BOUND * np.array([1, -1, 1, -1])
+    *sums, _, _ = arima._scan(w, series, phi, theta, prefixes[prefix])
+    exact, _, _ = arima._concentrated(*sums, prefixes[prefix].astype(float))
+    assert surface.at(series, prefix, phi, theta) == pytest.approx(exact, abs=1e-3)
+    grid = surface.grid(2, phi)
+    n = len(grid)
+    sums = arima._scan_prefixes(w, np.full(n, 1), np.full(n, phi[9]), surface.theta[surface.inside], prefixes)
+    assert grid[:, 1, 9] == pytest.approx(arima._concentrated(*(s[:, 2] for s in sums), 548.0)[0], abs=1e-6)
