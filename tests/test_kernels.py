@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from viewcast.functions import arima, correlogram, unitroot
+from viewcast.operators import modeling
 
 
 def lcg_series(n=549):
@@ -185,3 +186,17 @@ def test_surface_equals_the_exact_likelihood():
     n = len(grid)
     sums = arima._scan_prefixes(w, np.full(n, 1), np.full(n, phi[9]), surface.theta[surface.inside], prefixes)
     assert grid[:, 1, 9] == pytest.approx(arima._concentrated(*(s[:, 2] for s in sums), 548.0)[0], abs=1e-6)
+
+
+def test_standard_errors_take_one_pass_over_the_series(monkeypatch):
+    """All points around the maxima of all series are evaluated together."""
+    rng = np.random.default_rng(3)
+    w = rng.normal(0, 0.2, (5, 200))
+    calls, evaluate = [], arima.evaluate
+    monkeypatch.setattr(arima, "evaluate", lambda *args: calls.append(len(args[0])) or evaluate(*args))
+    params = np.tile([0.0, 0.3, -0.2], (5, 1))
+    found = modeling._hessians(w, params)
+    assert calls == [5 * 19]
+    step = 1e-3
+    around = [evaluate(w, 0.0, 0.3 + k * step, -0.2)["loglik"] for k in (-1, 0, 1)]
+    assert found[:, 1, 1] == pytest.approx((around[0] - 2 * around[1] + around[2]) / step**2, rel=1e-3)
