@@ -13,6 +13,7 @@ from viewcast.operators.related import BLOCK_ROWS, encode_steps, orders_needed,
 from viewcast.operators.series import PRESENT_ONLY, page_series, series_arrays
 from viewcast.operators.shifts import level_shifts
 from viewcast.plans.common import SQL_DAY, output_dir, page_tasks, wide_views, wide_views_next
+from viewcast.session import materialize
 from viewcast.sources.wide import day_at, day_columns
 
 TEST_SIZE = 100
@@ -121,7 +122,7 @@ def page_horizon_forecast_scored(spark: SparkSession, data_dir: str) -> DataFram
     wide, following = wide_views(spark, data_dir), wide_views_next(spark, data_dir)
     last_day = day_columns(wide)[-1][1]
     horizon = (day_columns(following)[-1][1] - last_day).days
-    history = revised_history(wide, following)
+    history = materialize(revised_history(wide, following))
     fits = modeling.arima_fit(history, ["page"], log_offset=1.0, partitions=page_tasks(wide))
     rows = fits.join(history.select("page", "later"), "page").withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
     rows = rows.withColumn("forecast", F.exp(level_ahead(F.col("k"))) - 1).withColumn("actual", F.get("later", F.col("k") - 1))
