@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from helpers import data_root
 from viewcast.operators.store import export_values, merge_into_store, read_store, write_store
-from viewcast.plans import feed, forecasting
+from viewcast.plans import feed, forecasting, store
 
 
 def test_merge_is_repeatable(spark, small_dir, tmp_path):
@@ -121,3 +121,9 @@ def test_invalid_series_have_no_observations(spark):
     series = series.withColumnRenamed("xs", "values")
     row = arima_fit(series, ["key"]).first()
     assert row.status == "invalid_input" and row.nobs is None
+
+def test_revision_report_sends_no_side_whole_to_every_task(spark, small_dir):
+    """A page's values are one array, whose length the planner does not see when it looks for small tables."""
+    found = store.export_revision_report(spark, small_dir)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.count() > 0

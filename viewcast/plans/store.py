@@ -11,7 +11,7 @@ from viewcast.functions.language import language_of
 from viewcast.operators.series import PRESENT_ONLY, modelled, series_arrays
 from viewcast.operators.store import export_values, merge_into_store, read_store, repeated_keys, write_store
 from viewcast.plans.common import SQL_DAY, SQL_LANGUAGE, SQL_MODELLED, output_dir, wide_views, wide_views_next
-from viewcast.sources.wide import day_columns
+from viewcast.sources.wide import day_at, day_columns
 
 
 def wide_export_to_series_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,12 +61,17 @@ def export_revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
             "page", "day", F.col("views").alias("first_views"), F.col("views").alias("next_views"),
             F.col("views").alias("change"),
         )
-    lo, hi = overlap[0], overlap[-1]
-    shared = lambda wide: wide.select("page", *[name for name, day in day_columns(wide) if lo <= day <= hi])
-    a = export_values(shared(first)).withColumnRenamed("views", "first_views")
-    b = export_values(shared(nxt)).withColumnRenamed("views", "next_views")
-    both = a.join(b, ["page", "day"]).filter(F.col("first_views") != F.col("next_views"))
-    return both.select("page", "day", "first_views", "next_views", (F.col("next_views") - F.col("first_views")).alias("change"))
+    named = [{day: name for name, day in day_columns(wide)} for wide in (first, nxt)]
+    old, new = (
+        series_arrays(wide.select("page", *[names[day] for day in overlap]), ["page"], how=PRESENT_ONLY).select("page", F.col("values").alias(name))
+        for wide, names, name in ((first, named[0], "old"), (nxt, named[1], "new"))
+    )
+    # One array a page looks small to the planner however long it is, so the kind of join is named: neither side is sent whole to every task.
+    both = old.hint("merge").join(new.hint("merge"), "page")
+    rows = both.select("page", F.posexplode(F.arrays_zip("old", "new")).alias("t", "v")).where("v.old <> v.new")
+    rows = rows.select("page", "t", F.col("v.old").alias("first_views"), F.col("v.new").alias("next_views"))
+    days = [(named[0][day], day) for day in overlap]
+    return rows.select("page", day_at(days, F.col("t")).alias("day"), "first_views", "next_views", (F.col("next_views") - F.col("first_views")).alias("change"))
 
 
 EXPORT_REVISION_REPORT_SQL = f"""WITH {PRESENT_VALUES_SQL}
