@@ -60,3 +60,13 @@ def test_forecasts_are_published_as_days_close(spark, tmp_path):
     assert forecasts.page_forecasts(spark, out, dt.date(2016, 1, 2)).first().forecast_views == 0
     after = forecasts.page_forecasts(spark, out, dt.date(2016, 1, 9)).collect()
     assert {r.title: r.forecast_views > 0 for r in after} == {"t0": True, "t1": False}
+
+
+def test_landed_files_do_not_grow_with_the_days(spark, small_dir, tmp_path):
+    """A micro-batch that spans many arrival days writes one file a task, not one for every day in every task."""
+    source, table, progress = (str(tmp_path / n) for n in ("source", "table", "progress"))
+    feed = spark.read.parquet(f"{small_dir}/hourly_views.parquet").select(S.FEED_SCHEMA.names)
+    feed.write.parquet(source)
+    S.run_dedupe(spark, source, table, progress)
+    assert feed.selectExpr("to_date(loaded_at)").distinct().count() > 100
+    assert len(list((tmp_path / "table").rglob("*.parquet"))) <= int(spark.conf.get("spark.sql.shuffle.partitions"))

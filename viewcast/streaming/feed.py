@@ -56,19 +56,20 @@ def read_feed_stream(spark: SparkSession, source_dir: str, max_files_per_trigger
 def first_deliveries(batch: DataFrame, batch_id: int, landed_dir: str) -> DataFrame:
     """Records of a micro-batch that no earlier one landed, with their ``arrival_day``.
 
-    ``landed_dir`` holds the earlier batches as ``batch=<id>/arrival_day=<day>``.
+    ``landed_dir`` holds the earlier batches under ``batch=<id>``, in order of ``arrival_day`` within each file, so that
+    only the parts of files with the batch's own days are read.
     """
     rows = batch.dropDuplicates(["rec_id"]).withColumn("arrival_day", F.to_date("loaded_at"))
     if batch_id == 0:
         return rows
-    first, last = rows.agg(F.min("arrival_day"), F.max("arrival_day")).first()
+    first, last = batch.agg(F.min(F.to_date("loaded_at")), F.max(F.to_date("loaded_at"))).first()
     landed = batch.sparkSession.read.schema("rec_id long, batch long, arrival_day date").parquet(landed_dir)
     landed = landed.filter((F.col("batch") < batch_id) & F.col("arrival_day").between(F.lit(first), F.lit(last)))
     return rows.join(landed, ["arrival_day", "rec_id"], "left_anti")
 
 
 def _land(records: DataFrame, landed_dir: str, batch_id: int) -> None:
-    records.write.mode("overwrite").partitionBy("arrival_day").parquet(f"{landed_dir}/batch={batch_id}")
+    records.sortWithinPartitions("arrival_day").write.mode("overwrite").parquet(f"{landed_dir}/batch={batch_id}")
 
 
 def _run(writer, interval: str | None = None):
