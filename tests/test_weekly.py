@@ -1,10 +1,11 @@
 """Weekly forecasts and completed series: what they may look at, and how good they are."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from viewcast.functions import weekly as kernel
-from viewcast.operators import weekly
+from viewcast.operators import pooled, weekly
 from viewcast.plans import pages
 
 
@@ -72,3 +73,10 @@ def test_estimates_beat_the_last_known_value(spark, medium_dir):
     both = found[found.views.isna()].merge(later, on=["page", "day"])
     assert len(both) >= 100
     assert _error(both.estimate, both.v) < 0.87 * _error(both["last"], both.v)
+
+
+def test_long_batches_are_taken_in_parts():
+    """A task's memory follows the part, not the batch that Spark sends."""
+    parts = list(pooled._parts(iter([pd.DataFrame({"values": range(1300)}), pd.DataFrame({"values": []})])))
+    assert max(map(len, parts)) <= pooled.SERIES_AT_ONCE
+    assert [v for p in parts for v in p["values"]] == list(range(1300))

@@ -7,6 +7,8 @@ driver, whatever the number of pages.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -18,6 +20,15 @@ MEDIANS = (7, 21)
 #: Days before the first one that has all features.
 WARM_UP = 28
 RIDGE = 1e-3
+#: Series whose features a task holds at a time: about 35 MB for 18 months.
+SERIES_AT_ONCE = 512
+
+
+def _parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The batches in pieces of at most ``SERIES_AT_ONCE`` series."""
+    for batch in batches:
+        for start in range(0, len(batch), SERIES_AT_ONCE):
+            yield batch.iloc[start : start + SERIES_AT_ONCE]
 
 
 def features(y: np.ndarray, first: int) -> np.ndarray:
@@ -44,12 +55,11 @@ def fit(series: DataFrame, train_days: int) -> np.ndarray:
 
     def products(batches):
         total = 0
-        for batch in batches:
-            if len(batch):
-                y = _log_matrix(batch["values"].str[:train_days])
-                x = features(y, WARM_UP)
-                rows = np.concatenate((x, y[:, WARM_UP:, None]), axis=2).reshape(-1, x.shape[2] + 1)
-                total = total + rows.T @ rows
+        for batch in _parts(batches):
+            y = _log_matrix(batch["values"].str[:train_days])
+            x = features(y, WARM_UP)
+            rows = np.concatenate((x, y[:, WARM_UP:, None]), axis=2).reshape(-1, x.shape[2] + 1)
+            total = total + rows.T @ rows
         if not np.isscalar(total):
             yield pd.DataFrame({"cell": np.arange(total.size), "value": total.ravel()})
 
@@ -66,19 +76,18 @@ def forecast(series: DataFrame, coefficients: np.ndarray, first: int, key: str =
     """One-step forecasts of day ``first`` and all later ones: ``key, t, actual, previous, forecast``."""
 
     def run(batches):
-        for batch in batches:
-            if len(batch):
-                values = np.stack(batch["values"].to_numpy()).astype(float)
-                days = np.arange(first, values.shape[1], dtype=np.int32)
-                expected = np.expm1(features(np.log1p(values), first) @ coefficients)
-                yield pd.DataFrame(
-                    {
-                        key: np.repeat(batch[key].to_numpy(), len(days)),
-                        "t": np.tile(days, len(batch)),
-                        "actual": values[:, first:].ravel(),
-                        "previous": values[:, first - 1 : -1].ravel(),
-                        "forecast": np.maximum(expected, 0).ravel(),
-                    }
-                )
+        for batch in _parts(batches):
+            values = np.stack(batch["values"].to_numpy()).astype(float)
+            days = np.arange(first, values.shape[1], dtype=np.int32)
+            expected = np.expm1(features(np.log1p(values), first) @ coefficients)
+            yield pd.DataFrame(
+                {
+                    key: np.repeat(batch[key].to_numpy(), len(days)),
+                    "t": np.tile(days, len(batch)),
+                    "actual": values[:, first:].ravel(),
+                    "previous": values[:, first - 1 : -1].ravel(),
+                    "forecast": np.maximum(expected, 0).ravel(),
+                }
+            )
 
     return series.select(key, "values").mapInPandas(run, f"{key} string, t int, actual double, previous double, forecast double")
