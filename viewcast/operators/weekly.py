@@ -1,7 +1,7 @@
 """Forecasts and missing days of daily series with a weekly rhythm.
 
 Both operators take series in array form, ``key`` and ``values`` with NULL on unknown days, and model ``ln(views + 1)``.
-A batch of series is one matrix, so the work grows with the days, not with the series, in Python.
+``SERIES_AT_ONCE`` series are one matrix, so that Python's steps are few and its memory does not grow with the table.
 """
 
 from __future__ import annotations
@@ -14,13 +14,17 @@ from pyspark.sql import DataFrame
 
 from viewcast.functions import weekly
 
+#: Series that a task holds in long form at a time: about 2 MB for each column of 18 months.
+SERIES_AT_ONCE = 512
+
 
 def _days_of(series: DataFrame, key: str, names: list[str], rows: Callable[[np.ndarray], tuple[np.ndarray, ...]]) -> DataFrame:
     """Long form of what ``rows(matrix)`` returns: series numbers, days, and one column for each of ``names``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
+        for whole in batches:
+            for start in range(0, whole.num_rows, SERIES_AT_ONCE):
+                batch = whole.slice(start, SERIES_AT_ONCE)
                 values = batch.column(1).flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
                 number, day, *columns = rows(values)
                 columns = [pa.array(c, pa.float64(), from_pandas=True) for c in columns]
