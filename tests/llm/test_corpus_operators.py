@@ -9,6 +9,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from tokenizers import Tokenizer
@@ -362,6 +363,22 @@ def test_nearest_match_all_products(spark):
     assert 800 not in found and 801 not in found
 
 
+def test_searches_read_one_vector_a_row():
+    """Slices and queries may cross batches, and no row holds more than one vector."""
+    rng = np.random.default_rng(4)
+    points = np.round(rng.normal(0, 20, (600, 5)))
+    rows = [(n % 3, 5, 0, n, points[n]) for n in range(600)] + [(part, 5, 1, n, points[n]) for part in range(3) for n in range(0, 600, 60)]
+    rows.sort(key=lambda r: r[:3])
+    table = pa.table([pa.array([r[k] for r in rows]) for k in range(5)], names=["slice", "size", "asks", "id", "vector"])
+    found = defaultdict(list)
+    for batch in nearest._search(iter(table.to_batches(max_chunksize=47)), 4):
+        for query, name, score in zip(*(c.to_pylist() for c in batch.columns)):
+            found[query].append((-score, name))
+    for query in range(0, 600, 60):
+        best = sorted((-float(points[n] @ points[query]), n) for n in range(600) if n != query)[:4]
+        assert sorted(found[query])[:4] == best
+
+
 def test_tree_search_skips_far_pages():
     rng = np.random.default_rng(1)
     centres = rng.normal(0, 100, (30, 8))

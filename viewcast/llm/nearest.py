@@ -1,24 +1,24 @@
 """Exact search for the vectors with the largest inner products, by M-trees.
 
-Vectors are dealt in blocks, and each block becomes one M-tree: pages of routing entries with
+Vectors are dealt in slices, and each slice becomes one M-tree: pages of routing entries with
 a centre, a covering radius and the distance to the parent's centre, down to pages of
 vectors with their distances. To make inner products a metric matter, each vector gets
-one more component that brings all vectors of a block to the same length. The order by
+one more component that brings all vectors of a slice to the same length. The order by
 distance from a query (whose extra component is zero) is then that by inner product.
 
 A search visits pages by their smallest possible distance and stops when no page can
 improve the ``k`` best. Stored parent distances rule out entries by the triangle
 inequality before their own distance is computed.
 
-Queries travel in small blocks to every tree; each pair of blocks returns at most ``k``
-rows a query, and a window over these picks the final ones.
+All queries travel to every slice. A task reads the vectors of a slice first, builds their tree, and
+searches it for the queries behind them, so it holds one tree at a time. Each search returns at most ``k``
+rows, and a window over these picks the final ones.
 """
 
 from __future__ import annotations
 
 import heapq
-import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +26,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewcast.llm.common import stored, work_dir
+from viewcast.llm.vectors import matrix
 from viewcast.plans.common import table
+from viewcast.session import default_partitions
 
+#: Vectors of one tree, on average.
 TREE_ROWS = 8192
-QUERY_ROWS = 256
 PAGE = 128
 FAN_OUT = 16
 #: Allowance for rounding in distance bounds.
@@ -48,15 +50,6 @@ class MTree:
         centre = self.lifted.mean(axis=0)
         self.root = self._page(np.arange(len(ids)), centre, self._distances(self.lifted, centre))
 
-    def to_bytes(self) -> bytes:
-        return pickle.dumps(self.__dict__)
-
-    @classmethod
-    def from_bytes(cls, data: bytes) -> MTree:
-        tree = cls.__new__(cls)
-        tree.__dict__.update(pickle.loads(data))
-        return tree
-
     @staticmethod
     def _distances(points: np.ndarray, centre: np.ndarray) -> np.ndarray:
         return np.sqrt(((points - centre) ** 2).sum(axis=1))
@@ -121,29 +114,27 @@ class MTree:
         return ids, scores
 
 
-def _blocks(size: int, pack: Callable[[np.ndarray, np.ndarray], bytes]):
-    """Packs the ids and vectors of every ``size`` rows into one binary value for each length of vector."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, vectors = [], []
-        for batch in batches:
-            ids.extend(batch.column(0).to_pylist())
-            vectors.extend(batch.column(1).to_pylist())
-            while len(ids) >= size:
-                yield packed(ids[:size], vectors[:size])
-                ids, vectors = ids[size:], vectors[size:]
-        if ids:
-            yield packed(ids, vectors)
-
-    def packed(ids: list, vectors: list) -> pa.RecordBatch:
-        by_length: dict[int, list[int]] = {}
-        for n, v in enumerate(vectors):
-            by_length.setdefault(len(v), []).append(n)
-        data = [(np.array([ids[n] for n in rows], np.int64), np.array([vectors[n] for n in rows], float)) for rows in by_length.values()]
-        values = [pack(*d) for d in data]
-        return pa.RecordBatch.from_arrays([pa.array(list(by_length), pa.int32()), pa.array(values, pa.binary())], names=["size", "block"])
-
-    return run
+def _search(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """Searches every slice; rows ``slice, size, asks, id, vector`` come sorted, each slice's vectors before its queries."""
+    now, tree, rows = None, None, []
+    for batch in batches:
+        keys = np.column_stack([batch.column(n).to_numpy(zero_copy_only=False).astype(np.int64) for n in range(3)])
+        starts = np.flatnonzero(np.concatenate(([True], (keys[1:] != keys[:-1]).any(axis=1)))) if len(keys) else []
+        for start, end in zip(starts, [*starts[1:], len(keys)]):
+            *own, asks = keys[start].tolist()
+            if own != now:
+                now, tree, rows = own, None, []
+            part = batch.slice(start, end - start)
+            ids, vectors = part.column(3).to_numpy(), matrix(part.column(4))
+            if not asks:
+                rows.append((ids, vectors))
+                continue
+            if rows:
+                tree, rows = MTree(*map(np.concatenate, zip(*rows))), []
+            if tree is not None:
+                found = [tree.search(vector, name, k) for name, vector in zip(ids.tolist(), vectors)]
+                names = np.repeat(ids, [len(f[0]) for f in found])
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (names, *map(np.concatenate, zip(*found)))], names=["query_id", "id", "score"])
 
 
 def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
@@ -157,27 +148,18 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFram
     """
     spark = vectors.sparkSession
     folder = work_dir(spark, "nearest")
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def usable(df: DataFrame) -> DataFrame:
         fit = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
         return df.select("id", F.col("vector").cast("array<double>").alias("vector")).where(F.col("vector").isNotNull() & F.col("id").isNotNull() & F.forall("vector", fit) & (F.size("vector") > 0))
 
-    trees = stored(usable(vectors).mapInArrow(_blocks(TREE_ROWS, lambda ids, points: MTree(ids, points).to_bytes()), "size int, block binary"), f"{folder}/trees")
-    trees = trees.withColumn("bucket", F.pmod(F.xxhash64("block"), F.lit(buckets)).cast("int"))
-    asked = usable(queries).mapInArrow(_blocks(QUERY_ROWS, lambda ids, points: pickle.dumps((ids, points))), "size int, block binary").withColumnRenamed("block", "queries")
-    asked = asked.withColumn("bucket", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
-
-    @F.udf("array<struct<query_id: long, id: long, score: double>>", useArrow=False)
-    def search(block: bytes, queries: bytes) -> list[tuple]:
-        tree, (names, points) = MTree.from_bytes(block), pickle.loads(queries)
-        found = []
-        for name, point in zip(names.tolist(), points):
-            ids, scores = tree.search(point, name, k)
-            found.extend(zip([name] * len(ids), ids.tolist(), scores.tolist()))
-        return found
-
-    near = trees.join(asked, ["bucket", "size"]).select(F.explode(search("block", "queries")).alias("n")).select("n.*")
+    points = stored(usable(vectors).withColumn("row", F.monotonically_increasing_id()), f"{folder}/vectors")
+    slices = max(1, -(-points.count() // TREE_ROWS))
+    placed = points.withColumn("slice", F.pmod(F.xxhash64("row"), F.lit(slices)).cast("int")).withColumn("asks", F.lit(0))
+    asked = usable(queries).withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1)))).withColumn("asks", F.lit(1))
+    both = placed.drop("row").unionByName(asked).select("slice", F.size("vector").alias("size"), "asks", F.col("id").cast("long").alias("id"), "vector")
+    sorted_rows = both.repartition(max(slices, default_partitions(spark)), "slice").sortWithinPartitions("slice", "size", "asks")
+    near = sorted_rows.mapInArrow(lambda batches: _search(batches, k), "query_id long, id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
 
