@@ -138,6 +138,15 @@ def test_packing_holds_every_token_once(docs, empty, texts):
 
 
 def test_windows_are_filled_with_neighbours_first():
+def test_new_words_of_a_text_are_encoded_together():
+    words, reader = packing.WordTokens(packing.word_vocabulary()), Tokenizer.from_file(packing.word_vocabulary())
+    calls, encode = [], words._encode
+    words._encode = lambda text: calls.append(text) or encode(text)
+    text = " ".join(f"{a}{b}{mark}" for a in WORDS for b, mark in zip(WORDS, ("", ",", "&&&", "...") * 16)) + " ö, l'a' x'- ﬁ? a_b_ é́."
+    assert np.frombuffer(words.ids(text), "<u4").tolist() == reader.encode(text, add_special_tokens=False).ids
+    assert len(calls) < 12
+
+
     """Short documents of two topics in turn: a window takes all of one before the other."""
     draw = np.random.default_rng(2)
     shard = packing.Shard([np.append(draw.permutation(8)[:5] + 10 * (n % 2) + 1, 0) for n in range(80)])

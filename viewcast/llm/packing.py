@@ -34,6 +34,8 @@ QUERY_TERMS = 16
 K1, B = 1.2, 0.75
 _CACHED_WORDS = 1_500_000
 _SPECIAL = re.compile(rb"<\|")
+#: Marks that a vocabulary parts from the letters before them; an apostrophe may stay with them.
+_MARKS = b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 SCHEMA = "id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
@@ -42,7 +44,8 @@ class WordTokens(dict):
     """Token ids of words as little-endian bytes; the first ``_CACHED_WORDS`` words are encoded once.
 
     For vocabularies that drop white space and never join text across it, and that ignore
-    case: a text's ids are then those of its words in turn.
+    case: a text's ids are then those of its words in turn. The new words of a text that are
+    letters only are encoded in one call, and its ids are parted where the vocabulary marks the end of a word.
     """
 
     def __init__(self, path: str):
@@ -50,13 +53,30 @@ class WordTokens(dict):
 
         super().__init__()
         self._tokenizer = Tokenizer.from_file(path)
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._ends = None
+        if suffix:
+            vocabulary = self._tokenizer.get_vocab()
+            self._ends = np.zeros(max(vocabulary.values()) + 1, bool)
+            self._ends[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
+
+    def _learn(self, words: set[bytes]) -> None:
+        """Encodes those of some unknown words that are letters only, unless the ends of their ids cannot be told."""
+        new = [w for w in {w.rstrip(_MARKS) for w in words} if w.decode().isalpha() and w not in self]
+        if not new or self._ends is None or len(self) + len(new) > _CACHED_WORDS:
+            return
+        ids = np.array(self._tokenizer.encode_batch_fast([b" ".join(new).decode()], add_special_tokens=False)[0].ids, "<u4")
+        ends = (4 * (np.flatnonzero(self._ends[ids]) + 1)).tolist()
+        if len(ends) == len(new):
+            self.update(zip(new, map(ids.tobytes().__getitem__, map(slice, [0, *ends], ends))))
 
     def _encode(self, text: bytes) -> bytes:
         return np.array(self._tokenizer.encode(text.decode(), add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, word: bytes) -> bytes:
-        if word[-1:] in (b",", b".") and word[-2:-1].isalpha():
-            ids = self[word[:-1]] + self[word[-1:]]
+        stem = word.rstrip(_MARKS)
+        if len(stem) < len(word) and stem.decode().isalpha():
+            ids = self[stem] + self[word[len(stem) :]]
         else:
             ids = self._encode(word)
         if len(self) < _CACHED_WORDS:
@@ -68,7 +88,12 @@ class WordTokens(dict):
         data = (text or "").encode("utf-8", "replace")
         if _SPECIAL.search(data):
             return self._encode(data)
-        return b"".join(map(self.__getitem__, data.lower().split()))
+        words = data.lower().split()
+        found = list(map(self.get, words))
+        if None in found:
+            self._learn({w for w, ids in zip(words, found) if ids is None})
+            found = [self[w] if ids is None else ids for w, ids in zip(words, found)]
+        return b"".join(found)
 
 
 class Shard:
