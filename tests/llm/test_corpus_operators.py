@@ -322,6 +322,16 @@ def test_archives_round_trip(spark, tmp_path):
     path = str(tmp_path / "warc")
     warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), path)
     found = {int(r.record_id.removeprefix("urn:page:")): r for r in warc.read_archives(spark, path).collect()}
+def test_rare_contexts_count_in_large_tables(spark, tmp_path, monkeypatch):
+    """Documents score the same whether their tasks hold every context or only the most frequent ones."""
+    rows = spark.createDataFrame([(n, prose(n, 200) + (" Zyx qwv" if n % 5 == 0 else "")) for n in range(30)], "doc_id long, text string")
+    whole = {r.id: r.score for r in scoring.score_documents(rows, "doc_id % 4 <> 0").collect()}
+    monkeypatch.setattr(scoring, "CONTEXTS", 50)
+    assert len(scoring.train_trie(rows.select("text"), str(tmp_path)).scores) < 150
+    few = {r.id: r.score for r in scoring.score_documents(rows, "doc_id % 4 <> 0").collect()}
+    assert few == pytest.approx(whole, rel=1e-5)
+
+
     for page, _, html in rows:
         data, r = (html or "").encode(), found[page]
         assert (r.payload_bytes, r.payload_digest) == (len(data), hashlib.sha256(data).hexdigest())

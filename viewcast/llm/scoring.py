@@ -5,9 +5,10 @@ matching). Contexts of up to ``ORDER`` bytes form a trie. A context gives its ow
 their share of its count and the rest of the probability to an escape, in proportion
 to the number of different symbols it has seen; the escape is shared out by the next
 shorter context, with the symbols already offered excluded. Counts come from all training
-documents. A context joins the trie when it holds at least one in ``CONTEXTS`` of all
-bytes, so an order has ``CONTEXTS`` contexts at most and the trie has a fixed size bound
-at every corpus size; rarer contexts fall back to their shorter ones.
+documents. The tasks that read documents hold the contexts of at least one in ``CONTEXTS`` of all
+bytes, so an order has ``CONTEXTS`` contexts at most and their trie has a fixed size bound
+at every corpus size. Bytes in rarer contexts are joined with their chances under the whole
+trie, which is computed in parts: one for each pair of last bytes.
 
 The base model is a smoothed count of single words. Words that make up at least one in
 ``FREQUENT`` of all tokens (so at most that many words) are looked up in the task that
@@ -23,6 +24,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,16 +72,18 @@ def _coded(text: str | None) -> bytes:
 
 
 def _count_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        part, size = [], 0
-        for n, text in enumerate(batch.column(0)):
-            part.append(_coded(text.as_py()))
-            size += len(part[-1])
-            if size >= _CHUNK or n + 1 == batch.num_rows:
-                data = b"".join(part)
-                grams, times = np.unique(_grams(data).astype(np.uint64) << np.uint64(8) | np.frombuffer(data, np.uint8), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(grams.astype(np.int64)), pa.array(times.astype(np.int64))], names=["gram", "n"])
-                part, size = [], 0
+    """Grams (a context and its symbol) and how often the learned texts hold them, 0 for those of other texts alone."""
+    for whole in batches:
+        for learned in (True, False):
+            batch, part, size = whole.filter(whole.column(1) if learned else pc.invert(whole.column(1))), [], 0
+            for n, text in enumerate(batch.column(0)):
+                part.append(_coded(text.as_py()))
+                size += len(part[-1])
+                if size >= _CHUNK or n + 1 == batch.num_rows:
+                    data = b"".join(part)
+                    grams, times = np.unique(_grams(data).astype(np.int64) << 8 | np.frombuffer(data, np.uint8), return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(times * learned, pa.int64())], names=["gram", "n"])
+                    part, size = [], 0
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,37 +125,107 @@ class ByteTrie:
             chance[n + 1] = own / total * (1 - escape) + (rest / left * escape if left > 0 else 0)
         return cls(np.concatenate(([0], nodes >> 40)), np.concatenate(([0], nodes & ((1 << 40) - 1))), np.log10(chance))
 
-    def score(self, data: bytes) -> np.ndarray:
-        """log10 probability of every byte of texts that each end with a zero byte."""
+    def _rows_of(self, contexts: np.ndarray) -> np.ndarray:
+        """Row of the longest known context of each byte."""
         if self._rows is None:
             rows = np.zeros(1 << _BITS * ORDER, np.uint32)
             for order in range(ORDER + 1):
                 own = np.flatnonzero((self.orders == order) & (np.arange(len(self.orders)) > 0))
                 rows.reshape(-1, 1 << _BITS * order)[:, self.contexts[own]] = own
             self._rows = rows
-        return self.scores[self._rows[_grams(data)], np.frombuffer(data, np.uint8)]
+        return self._rows[contexts]
+
+    def score(self, data: bytes) -> np.ndarray:
+        """log10 probability of every byte of texts that each end with a zero byte."""
+        return self.scores[self._rows_of(_grams(data)), np.frombuffer(data, np.uint8)]
 
     def total(self, data: bytes, chunk: int = _CHUNK) -> float:
         """log10 probability of one whole text, a chunk at a time; each chunk sees the bytes before it."""
         starts = ((a, min(a, ORDER)) for a in range(0, len(data), chunk))
         return sum(float(self.score(data[a - lead : a + chunk])[lead:].sum(dtype=np.float64)) for a, lead in starts)
 
+    def parted(self, data: bytes, chunk: int = _CHUNK) -> tuple[float, np.ndarray, np.ndarray]:
+        """Like ``total``, but only of bytes whose whole context is known; the grams of all others and their counts."""
+        total, rare = 0.0, []
+        for a in range(0, len(data), chunk):
+            lead = min(a, ORDER)
+            contexts, symbols = _grams(data[a - lead : a + chunk])[lead:], np.frombuffer(data[a : a + chunk], np.uint8)
+            rows = self._rows_of(contexts)
+            others = np.flatnonzero(self.orders[rows] < ORDER)
+            scores = self.scores[rows, symbols]
+            scores[others] = 0
+            total += float(scores.sum(dtype=np.float64))
+            rare.append(contexts[others].astype(np.int64) << 8 | symbols[others])
+        return total, *np.unique(np.concatenate(rare), return_counts=True)
+
     def __getstate__(self) -> dict:
         return self.__dict__ | {"_rows": None}
 
 
-def train_trie(texts: DataFrame, folder: str) -> ByteTrie:
-    """Counts the byte contexts of a single text column over all rows."""
-    grams = stored(texts.mapInArrow(_count_bytes, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")), f"{folder}/grams")
-    total = grams.agg(F.sum("n")).first()[0] or 0
+def _suffix(contexts: np.ndarray, order: int) -> np.ndarray:
+    return contexts & ((1 << _BITS * order) - 1)
+
+
+def _gram_keys(grams: np.ndarray) -> pa.Array:
+    """Grams as binary keys that no word equals: they start with a space."""
+    data = np.full((len(grams), 5), ord(" "), np.uint8)
+    data[:, 1:] = grams.astype(">u4").view(np.uint8).reshape(-1, 4)
+    return pa.FixedSizeBinaryArray.from_buffers(pa.binary(5), len(grams), [None, pa.py_buffer(data)]).cast(pa.binary())
+
+
+def count_grams(texts: DataFrame, folder: str) -> DataFrame:
+    """``gram, n`` of all rows of ``text, learned``; only rows that are learned count."""
+    return stored(texts.mapInArrow(_count_bytes, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")), f"{folder}/grams")
+
+
+def _contexts(grams: DataFrame, orders: range) -> DataFrame:
+    """``k, context, symbol, n``: how often each symbol follows each context of these orders."""
     suffix = lambda order: F.struct(F.lit(order).alias("k"), F.shiftright("gram", 8).bitwiseAND(F.lit((1 << _BITS * order) - 1)).alias("context"))
-    parts = grams.select(F.explode(F.array(*[suffix(k) for k in range(ORDER + 1)])).alias("c"), F.col("gram").bitwiseAND(F.lit(255)).alias("symbol"), "n")
-    parts = stored(parts.groupBy("c.k", "c.context", "symbol").agg(F.sum("n").alias("n")), f"{folder}/contexts")
+    parts = grams.where("n > 0").select(F.explode(F.array(*map(suffix, orders))).alias("c"), F.col("gram").bitwiseAND(F.lit(255)).alias("symbol"), "n")
+    return parts.groupBy("c.k", "c.context", "symbol").agg(F.sum("n").alias("n"))
+
+
+def frequent_trie(grams: DataFrame, folder: str) -> ByteTrie:
+    """The contexts of at least one in ``CONTEXTS`` of all bytes."""
+    total = grams.agg(F.sum("n")).first()[0] or 0
+    parts = stored(_contexts(grams, range(ORDER + 1)), f"{folder}/contexts")
     large = parts.groupBy("k", "context").agg(F.sum("n").alias("total")).where(F.col("total") >= total / CONTEXTS)
     kept = parts.join(large, ["k", "context"]).select("k", "context", "symbol", "n").toArrow()
     return ByteTrie.build(*[kept.column(c).to_numpy() for c in ("k", "context", "symbol", "n")])
 
 
+def train_trie(texts: DataFrame, folder: str) -> ByteTrie:
+    """Learns the frequent byte contexts of a single text column from all rows."""
+    return frequent_trie(count_grams(texts.withColumn("learned", F.lit(True)), folder), folder)
+
+
+def gram_scores(grams: DataFrame) -> DataFrame:
+    """``word, chance``: the key of every gram and its log10 probability under the whole trie, however rare its context.
+
+    Contexts that end with the same two bytes are one group: at most 4,161 of them, whatever the size of the corpus.
+    """
+    short = _contexts(grams, range(2)).toArrow()
+    short = np.stack([short.column(c).to_numpy() for c in ("k", "context", "symbol", "n")]).astype(np.int64)
+
+    def run(group: pa.Table) -> pa.Table:
+        gram, n = (group.column(c).to_numpy() for c in ("gram", "n"))
+        contexts, symbols = gram >> 8, gram & 255
+        counts = [short[:, (short[0] == 0) | (short[1] == _suffix(contexts[0], 1))]]
+        for order in range(2, ORDER + 1):
+            found, place = np.unique(_suffix(contexts, order)[n > 0] << 8 | symbols[n > 0], return_inverse=True)
+            counts.append(np.stack([np.full(len(found), order), found >> 8, found & 255, np.bincount(place, n[n > 0], len(found)).astype(np.int64)]))
+        trie = ByteTrie.build(*np.concatenate(counts, axis=1))
+        rows, keys = np.zeros(len(gram), np.int64), trie.orders[1:] << 40 | trie.contexts[1:]
+        for order in range(ORDER + 1 if len(keys) else 0):
+            wanted = order << 40 | _suffix(contexts, order)
+            at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+            rows = np.where(keys[at] == wanted, at + 1, rows)
+        return pa.table({"word": _gram_keys(gram), "chance": trie.scores[rows, symbols].astype(np.float64)})
+
+    ending = F.shiftright("gram", 8).bitwiseAND(F.lit((1 << 2 * _BITS) - 1)).alias("ending")
+    return grams.groupBy(ending).applyInArrow(run, "word binary, chance double")
+
+
 def score_documents(docs: DataFrame, training: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Scores every row of ``docs`` by models learned from the rows where the SQL condition ``training`` holds.
 
@@ -172,16 +246,17 @@ def score_documents(docs: DataFrame, training: str, id_column: str = "doc_id", t
     frequent = counts.where(F.col("n") >= max(1, tokens / FREQUENT)).toArrow()
     known = dict(zip(frequent.column("word").to_pylist(), np.log10((frequent.column("n").to_numpy() + SMOOTHING) / whole).tolist()))
     end_score = float(np.log10((ends + SMOOTHING) / whole))
-    trie = train_trie(texts, folder)
+    grams = count_grams(docs.select(text, F.coalesce(F.expr(training), F.lit(False)).alias("learned")), folder)
+    trie = frequent_trie(grams, folder)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
-            rows, rare = [], ([], [], [])
+            rows, rare, bytes_of = [], ([], [], []), []
             for name, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 text = text.as_py()
-                data = _coded(text)
-                score = trie.total(data)
+                score, *others = trie.parted(_coded(text))
+                bytes_of.append((np.full(len(others[0]), row), *others))
                 tokens = lower_words(text)
                 found = list(map(known.get, tokens))
                 others = Counter(w for w, s in zip(tokens, found) if s is None)
@@ -192,25 +267,33 @@ def score_documents(docs: DataFrame, training: str, id_column: str = "doc_id", t
                 rare[2].extend(others.values())
                 row += 1
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), _PARTS.types)] if rows else [pa.array([], t) for t in _PARTS.types], schema=_PARTS)
-            n = len(rare[0])
-            blank = [pa.nulls(n, t) for t in _PARTS.types]
-            blank[0], blank[2], blank[3] = pa.array(rare[0], pa.int64()), pa.array(rare[1], pa.binary()), pa.array(rare[2], pa.int64())
-            yield pa.RecordBatch.from_arrays(blank, schema=_PARTS)
+            yield _to_join(pa.array(rare[0], pa.int64()), pa.array(rare[1], pa.binary()), pa.array(rare[2], pa.int64()))
+            if bytes_of:
+                numbers, others, times = map(np.concatenate, zip(*bytes_of))
+                yield _to_join(pa.array(numbers), _gram_keys(others), pa.array(times))
 
     parts = docs.select(F.col(id_column).cast("long").alias("id"), text).mapInArrow(run, "row long, id long, word binary, times long, n_tokens long, n_known long, base double, score double")
     seen = F.coalesce(F.col("n"), F.lit(0))
-    parts = parts.join(counts, "word", "left").select(
-        "row", "id", "n_tokens", "score",
+    entries = counts.unionByName(gram_scores(grams), allowMissingColumns=True)
+    parts = parts.join(entries, "word", "left").select(
+        "row", "id", "n_tokens",
+        F.coalesce("score", F.col("times") * F.col("chance")).alias("score"),
         F.coalesce("n_known", F.when(seen > 0, F.col("times")).otherwise(0)).alias("n_known"),
-        F.coalesce("base", F.col("times") * F.log10((seen + SMOOTHING) / whole)).alias("base"),
+        F.coalesce("base", F.when(F.col("chance").isNull(), F.col("times") * F.log10((seen + SMOOTHING) / whole))).alias("base"),
     )
-    total = parts.groupBy("row").agg(F.max("id").alias("id"), F.max("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"), F.sum("base").alias("base_score"), F.max("score").alias("score"))
+    total = parts.groupBy("row").agg(F.max("id").alias("id"), F.max("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"), F.sum("base").alias("base_score"), F.sum("score").alias("score"))
     return total.select("id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 _PARTS = pa.schema([("row", pa.int64()), ("id", pa.int64()), ("word", pa.binary()), ("times", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()), ("score", pa.float64())])
 
 
+def _to_join(rows: pa.Array, keys: pa.Array, times: pa.Array) -> pa.RecordBatch:
+    """How often documents hold words or grams that are not looked up in the task."""
+    columns = {"row": rows, "word": keys, "times": times}
+    return pa.RecordBatch.from_arrays([columns.get(f.name, pa.nulls(len(rows), f.type)) for f in _PARTS], schema=_PARTS)
+
+
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores all documents by models learned from nine tenths of them.
 
