@@ -5,6 +5,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -137,7 +138,6 @@ def test_packing_holds_every_token_once(docs, empty, texts):
     assert packing.pack(empty, path).count() == 0
 
 
-def test_windows_are_filled_with_neighbours_first():
 def test_new_words_of_a_text_are_encoded_together():
     words, reader = packing.WordTokens(packing.word_vocabulary()), Tokenizer.from_file(packing.word_vocabulary())
     calls, encode = [], words._encode
@@ -147,6 +147,7 @@ def test_new_words_of_a_text_are_encoded_together():
     assert len(calls) < 12
 
 
+def test_windows_are_filled_with_neighbours_first():
     """Short documents of two topics in turn: a window takes all of one before the other."""
     draw = np.random.default_rng(2)
     shard = packing.Shard([np.append(draw.permutation(8)[:5] + 10 * (n % 2) + 1, 0) for n in range(80)])
@@ -264,6 +265,22 @@ def test_columns_of_any_name_stay(spark):
     assert left.columns == rows.columns and {(r.doc_id, r.id, r.spans) for r in left.collect()} >= {(0, 0, "x")}
 
 
+def test_seeds_are_compared_in_little_memory():
+    """A group's seeds are sorted share by share: the working memory stays below that of the seeds themselves."""
+    draw = np.random.default_rng(3)
+    rows = [(draw.integers(0, 1 << 20, 20_000), np.full(20_000, n), np.arange(20_000, dtype=np.int32), np.zeros(20_000, bool)) for n in range(20)]
+    tracemalloc.start()
+    size = sum(batch.num_rows for batch in passages._compare(rows))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    first = {}
+    for seeds, ids, *_ in rows:
+        for seed in seeds.tolist():
+            first.setdefault(seed, ids[0])
+    assert size == sum(int(ids[0]) > first[seed] for seeds, ids, *_ in rows for seed in seeds.tolist())
+    assert peak < sum(column.nbytes for r in rows for column in r)
+
+
 def test_crowded_seeds_are_matched_to_the_first_document(spark):
     line = distinct_words("a", 50)
     found = passages_between(spark, *[f"{distinct_words(f'x{n}y', 9)} {line}" for n in range(300)])
@@ -305,6 +322,16 @@ def test_byte_chances_sum_to_one(spark, tmp_path):
     assert trie.score(known).mean() > trie.score(noise).mean() + 0.3
 
 
+def test_rare_contexts_count_in_large_tables(spark, tmp_path, monkeypatch):
+    """Documents score the same whether their tasks hold every context or only the most frequent ones."""
+    rows = spark.createDataFrame([(n, prose(n, 200) + (" Zyx qwv" if n % 5 == 0 else "")) for n in range(30)], "doc_id long, text string")
+    whole = {r.id: r.score for r in scoring.score_documents(rows, "doc_id % 4 <> 0").collect()}
+    monkeypatch.setattr(scoring, "CONTEXTS", 50)
+    assert len(scoring.train_trie(rows.select("text"), str(tmp_path)).scores) < 150
+    few = {r.id: r.score for r in scoring.score_documents(rows, "doc_id % 4 <> 0").collect()}
+    assert few == pytest.approx(whole, rel=1e-5)
+
+
 def test_long_texts_score_the_same_in_chunks(spark, tmp_path):
     trie = scoring.train_trie(spark.createDataFrame([(prose(n, 300),) for n in range(5)], "text string"), str(tmp_path))
     data = prose(9, 400).encode() + b"\0"
@@ -322,16 +349,6 @@ def test_archives_round_trip(spark, tmp_path):
     path = str(tmp_path / "warc")
     warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), path)
     found = {int(r.record_id.removeprefix("urn:page:")): r for r in warc.read_archives(spark, path).collect()}
-def test_rare_contexts_count_in_large_tables(spark, tmp_path, monkeypatch):
-    """Documents score the same whether their tasks hold every context or only the most frequent ones."""
-    rows = spark.createDataFrame([(n, prose(n, 200) + (" Zyx qwv" if n % 5 == 0 else "")) for n in range(30)], "doc_id long, text string")
-    whole = {r.id: r.score for r in scoring.score_documents(rows, "doc_id % 4 <> 0").collect()}
-    monkeypatch.setattr(scoring, "CONTEXTS", 50)
-    assert len(scoring.train_trie(rows.select("text"), str(tmp_path)).scores) < 150
-    few = {r.id: r.score for r in scoring.score_documents(rows, "doc_id % 4 <> 0").collect()}
-    assert few == pytest.approx(whole, rel=1e-5)
-
-
     for page, _, html in rows:
         data, r = (html or "").encode(), found[page]
         assert (r.payload_bytes, r.payload_digest) == (len(data), hashlib.sha256(data).hexdigest())
