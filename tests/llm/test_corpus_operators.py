@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions
 from tokenizers import Tokenizer
 
 from viewcast.llm import chat, decontaminate, language, nearest, packing, passages, scoring, simhash, urls, warc
@@ -265,6 +266,14 @@ def test_columns_of_any_name_stay(spark):
     assert left.columns == rows.columns and {(r.doc_id, r.id, r.spans) for r in left.collect()} >= {(0, 0, "x")}
 
 
+def test_passages_are_cut_once(spark):
+    rows = spark.createDataFrame([(1, distinct_words("a", 60))], "doc_id long, text string")
+    spans = spark.createDataFrame([(1, 3, 60)], "id long, word_start int, word_end int")
+    left = passages.without_passages(rows, spans).withColumn("n_chars", functions.length("text"))
+    assert left._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert [tuple(r) for r in left.collect()] == [(1, "a0 a1 a2 ", 9)]
+
+
 def test_seeds_are_compared_in_little_memory():
     """A group's seeds are sorted share by share: the working memory stays below that of the seeds themselves."""
     draw = np.random.default_rng(3)
@@ -281,6 +290,18 @@ def test_seeds_are_compared_in_little_memory():
     assert peak < sum(column.nbytes for r in rows for column in r)
 
 
+def test_groups_of_seeds_are_unpacked_one_after_the_other():
+    """A batch with many groups takes less working memory than its own packed rows."""
+    draw = np.random.default_rng(4)
+    found = [(draw.integers(0, 1 << 63, 40_000).astype(np.uint64) & ~np.uint64(1), np.arange(40_000, dtype=np.int32)) for _ in range(10)]
+    dealt = passages._deal(list(range(10)), found, 40)
+    tracemalloc.start()
+    matches = sum(batch.num_rows for batch in passages._match(iter([dealt])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert matches == 0 and peak < dealt.nbytes / 2
+
+
 def test_crowded_seeds_are_matched_to_the_first_document(spark):
     line = distinct_words("a", 50)
     found = passages_between(spark, *[f"{distinct_words(f'x{n}y', 9)} {line}" for n in range(300)])
