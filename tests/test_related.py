@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from viewcast.operators.related import encode_steps, orders_needed, related_series
+from viewcast.operators.related import encode_steps, orders_needed, related_series, unpacked
 from viewcast.plans import pages
 
 
@@ -41,3 +41,14 @@ def test_groups_of_alike_series_are_found_across_blocks(spark):
     hits = pairs & set(zip(found.page, found.other))
     assert len(pairs) > 1000 and len(hits) >= 0.9 * len(pairs)
     assert related_series(encode_steps(series.where("false"), 1), 1, 0.6, 10).count() == 0
+
+
+def test_series_travel_in_little_space(spark):
+    """Daily counts made up here take less than half of what their steps would, and come back as they were."""
+    counts = np.random.default_rng(6).poisson(300, (50, 400)).astype(float)
+    counts[0, :9] = np.nan
+    counts[1] /= 3
+    rows = [(f"{n:02}", [None if np.isnan(x) else x for x in v]) for n, v in enumerate(counts.tolist())]
+    encoded = encode_steps(spark.createDataFrame(rows, "page string, xs array<double>").withColumnRenamed("xs", "values"), 1).orderBy("page").collect()
+    assert sum(len(r.views) for r in encoded) < 0.5 * 8 * counts.size
+    assert all(np.array_equal(unpacked(r.views, r.days), v, equal_nan=True) for r, v in zip(encoded, counts, strict=True))
