@@ -1,6 +1,7 @@
 """Store upserts, feed jobs and approximate summaries against brute force."""
 
 import os
+from datetime import datetime, timedelta
 
 import duckdb
 import pytest
@@ -127,3 +128,13 @@ def test_revision_report_sends_no_side_whole_to_every_task(spark, small_dir):
     found = store.export_revision_report(spark, small_dir)
     assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
     assert found.count() > 0
+
+
+def test_daily_rollup_counts_a_record_delivered_again_once(spark, tmp_path):
+    """Made-up feed: one record comes again at a later time and from another source."""
+    columns = "rec_id long, project string, title string, page_id long, access string, agent string, source string, hour timestamp, views long, loaded_at timestamp"
+    hour = datetime(2016, 1, 1, 5)
+    rows = [(1, "en", "A", 7, "web", "user", source, hour, 3, hour + timedelta(hours=late)) for source, late in (("x", 1), ("y", 9))]
+    rows.append((2, "en", "A", 7, "web", "user", "x", hour, 4, hour))
+    spark.createDataFrame(rows, columns).write.parquet(f"{tmp_path}/hourly_views.parquet")
+    assert [(r.views, r.records) for r in feed.feed_daily_rollup(spark, str(tmp_path)).collect()] == [(7, 2)]

@@ -37,6 +37,9 @@ def feed_validate_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return validated(spark, path, "quarantine").select("rec_id", "reason")
 
 
+#: What the daily roll-up needs of a record; the source and the time of loading play no part in it.
+ROLLUP_COLUMNS = ["rec_id", "project", "title", "access", "agent", "hour", "views"]
+
 FEED_RECORDS_SQL = "recs AS (SELECT DISTINCT ON (rec_id) * FROM hourly_views)"
 FEED_VALID_SQL = FEED_RECORDS_SQL + """,
 valid AS (SELECT * EXCLUDE (project), lower(trim(project, ' ')) AS project, hour::DATE AS day FROM recs
@@ -51,7 +54,7 @@ def feed_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicates and validates the feed (quarantining bad records) and writes
     daily views per page, access method and agent; reruns replace the table."""
     base = output_dir(spark, "feed_daily_rollup", data_dir)
-    validate_feed(hourly_views(spark, data_dir), base + "/validated")
+    validate_feed(hourly_views(spark, data_dir).select(*ROLLUP_COLUMNS), base + "/validated")
     daily = FD.daily_rollup(validated(spark, base + "/validated", "clean").drop("reason"))
     daily.write.mode("overwrite").parquet(base + "/daily")
     return spark.read.parquet(base + "/daily").select("project", "title", "access", "agent", "day", "views", "records")
