@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import data_root
+from viewcast.operators import store as store_operators
 from viewcast.operators.store import export_values, merge_into_store, read_store, write_store
 from viewcast.plans import feed, forecasting, store
 
@@ -25,6 +26,19 @@ def test_merge_is_repeatable(spark, small_dir, tmp_path):
     assert read_store(spark, path).groupBy("page", "day").count().filter(F.col("count") > 1).count() == 0
 
 
+def test_store_tasks_do_not_grow_with_the_pages(spark, tmp_path, monkeypatch):
+    """A task writes a share of one month, however many pages the store has."""
+    monkeypatch.setattr(store_operators, "ROWS_PER_TASK", 500, raising=False)
+    path = str(tmp_path / "store")
+    values = spark.range(4000).selectExpr("concat('p', id % 100) page", "date_add(date'2016-01-12', cast(id div 100 as int)) day", "1D views")
+    following = values.selectExpr("page", "date_add(day, 10) day", "2D views")
+    for write, rows in ((lambda: write_store(values, path), 4000), (lambda: merge_into_store(spark, path, following), 5000)):
+        write()
+        files = spark.read.parquet(path).groupBy(F.input_file_name().alias("file")).agg(F.count("*").alias("rows")).toPandas()
+        assert files["rows"].sum() == rows
+        assert files["rows"].max() < 1000
+
+
 def test_rerun_does_not_double_count(spark, small_dir):
     a = feed.feed_daily_rollup(spark, small_dir).agg(F.sum("views")).first()[0]
     b = feed.feed_daily_rollup(spark, small_dir).agg(F.sum("views")).first()[0]

@@ -17,6 +17,8 @@ from viewcast.session import written
 from viewcast.sources.wide import day_at, day_columns
 
 STORE_COLUMNS = ["page", "language", "day", "views", "origin"]
+#: Rows of one month that a task sorts and writes, about.
+ROWS_PER_TASK = 2_000_000
 
 
 def export_values(wide: DataFrame, key: str = "page") -> DataFrame:
@@ -47,10 +49,21 @@ def _with_store_columns(values: DataFrame, origin: str) -> DataFrame:
     )
 
 
+def dealt_by_month(rows: DataFrame) -> DataFrame:
+    """Deals stored ``rows`` so that each task writes one month's, or a share of them.
+
+    The shares grow in number with the rows, so that a task's memory does not grow with the store.
+    """
+    found = rows.groupBy("month").count().agg(F.count(F.lit(1)), F.max("count")).first()
+    months, shares = max(1, found[0]), -(-(found[1] or 1) // ROWS_PER_TASK)
+    month = F.year("month") * 12 + F.month("month")
+    return rows.repartitionById(months * shares, (month * shares + F.pmod(F.xxhash64("page"), F.lit(shares))).cast("int"))
+
+
 def write_store(values: DataFrame, path: str, origin: str = "first") -> None:
     """Replaces the store at ``path`` with ``values``."""
-    rows = _with_store_columns(values, origin).withColumn("month", F.trunc("day", "month"))
-    rows.repartition("month", "page").write.mode("overwrite").partitionBy("month").parquet(path)
+    rows = written(_with_store_columns(values, origin).withColumn("month", F.trunc("day", "month")), "store-first")
+    dealt_by_month(rows).write.mode("overwrite").partitionBy("month").parquet(path)
 
 
 def merge_into_store(spark, path: str, updates: DataFrame, origin: str = "next") -> None:
@@ -70,7 +83,7 @@ def merge_into_store(spark, path: str, updates: DataFrame, origin: str = "next")
     # read again however often a task fails, and until the end the old store stays whole.
     merged = written(merged, "store-merge")
     (
-        merged.repartition("month", "page")
+        dealt_by_month(merged)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("month")
