@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from viewcast.functions import arima
+from viewcast.operators import feed as FD
 from viewcast.streaming import feed as S
 from viewcast.streaming import forecasts
 
@@ -70,3 +71,26 @@ def test_landed_files_do_not_grow_with_the_days(spark, small_dir, tmp_path):
     S.run_dedupe(spark, source, table, progress)
     assert feed.selectExpr("to_date(loaded_at)").distinct().count() > 100
     assert len(list((tmp_path / "table").rglob("*.parquet"))) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@pytest.mark.parametrize("job, read, keys, limit", [
+    (S.run_project_hourly, S.project_hourly_table, ["project", "hour"], "hour + interval 49 hours"),
+])
+def test_roll_ups_hold_no_batch_in_memory(spark, small_dir, tmp_path, monkeypatch, job, read, keys, limit):
+    """Redelivered records, in the same micro-batch or a later one, count once without a cached copy of the batch."""
+    source, out, progress = (str(tmp_path / n) for n in ("source", "out", "progress"))
+    feed = spark.read.parquet(f"{small_dir}/hourly_views.parquet").select(S.FEED_SCHEMA.names)
+    valid = feed.distinct().where("title is not null and views >= 0").selectExpr("*", "to_date(hour) day").withColumn("project", FD.normalised_project())
+    expected = valid.where(f"loaded_at < {limit}").groupBy(keys).agg({"views": "sum", "rec_id": "count"}).collect()
+
+    def refuse(*_):
+        raise AssertionError("a micro-batch is cached")
+
+    monkeypatch.setattr(type(feed), "persist", refuse)
+    for part in (feed.union(feed), feed):
+        part.write.mode("append").parquet(source)
+        job(spark, source, out, progress)
+    found = read(spark, out).select(*keys, "views", "records").collect()
+    assert {tuple(r) for r in found} == {(*r[:-2], r["sum(views)"], r["count(rec_id)"]) for r in expected}
+    late = spark.read.parquet(f"{out}/late")
+    assert late.count() == late.select("rec_id").distinct().count() == valid.count() - sum(r["records"] for r in found) > 0

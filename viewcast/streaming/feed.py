@@ -53,19 +53,28 @@ def read_feed_stream(spark: SparkSession, source_dir: str, max_files_per_trigger
     )
 
 
-def first_deliveries(batch: DataFrame, batch_id: int, landed_dir: str) -> DataFrame:
-    """Records of a micro-batch that no earlier one landed, with their ``arrival_day``.
+def landed_before(batch: DataFrame, batch_id: int, landed_dir: str) -> DataFrame | None:
+    """``(arrival_day, rec_id)`` of the records that earlier micro-batches landed on this one's arrival days.
 
     ``landed_dir`` holds the earlier batches under ``batch=<id>``, in order of ``arrival_day`` within each file, so that
     only the parts of files with the batch's own days are read.
     """
-    rows = batch.dropDuplicates(["rec_id"]).withColumn("arrival_day", F.to_date("loaded_at"))
     if batch_id == 0:
-        return rows
+        return None
     first, last = batch.agg(F.min(F.to_date("loaded_at")), F.max(F.to_date("loaded_at"))).first()
     landed = batch.sparkSession.read.schema("rec_id long, batch long, arrival_day date").parquet(landed_dir)
     landed = landed.filter((F.col("batch") < batch_id) & F.col("arrival_day").between(F.lit(first), F.lit(last)))
-    return rows.join(landed, ["arrival_day", "rec_id"], "left_anti")
+    return landed.select("arrival_day", "rec_id")
+
+
+def first_deliveries(rows: DataFrame, landed: DataFrame | None) -> DataFrame:
+    """Each record of ``rows`` once, unless it is among those ``landed`` before; ``rows`` has its ``arrival_day``."""
+    rows = rows.dropDuplicates(["rec_id"])
+    return rows if landed is None else rows.join(landed, ["arrival_day", "rec_id"], "left_anti")
+
+
+def with_arrival_day(batch: DataFrame) -> DataFrame:
+    return batch.withColumn("arrival_day", F.to_date("loaded_at"))
 
 
 def _land(records: DataFrame, landed_dir: str, batch_id: int) -> None:
@@ -93,7 +102,8 @@ def run_dedupe(
     """Lands every record exactly once in a Parquet table, read with ``read_deduped``."""
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        _land(first_deliveries(batch, batch_id, table_dir), table_dir, batch_id)
+        landed = landed_before(batch, batch_id, table_dir)
+        _land(first_deliveries(with_arrival_day(batch), landed), table_dir, batch_id)
 
     stream = read_feed_stream(spark, source_dir, max_files_per_trigger)
     return _run(stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint_dir), interval)
@@ -117,9 +127,23 @@ def daily_counted(records: DataFrame) -> DataFrame:
     return rows.withColumn("on_time", F.col("loaded_at") < F.date_add("day", 3).cast("timestamp_ntz"))
 
 
+def _roll_up(batch: DataFrame, valid: DataFrame, keys: list[str], batch_id: int, out_dir: str, landed: DataFrame | None) -> None:
+    """Writes a micro-batch's ``late`` records, its sums per ``keys`` as ``parts``, and the record ids it ``landed``.
+
+    Copies of a record are equal, so all of them are late or none is: each table drops them on its own, and
+    the sums shuffle only the columns that they need.
+    """
+    _write_batch(first_deliveries(valid.filter(~F.col("on_time")), landed).drop("on_time"), out_dir, "late", batch_id)
+    counted = first_deliveries(valid.filter(F.col("on_time")).select("arrival_day", "rec_id", *keys, "views"), landed)
+    parts = counted.groupBy(*keys).agg(F.sum("views").alias("views"), F.count(F.lit(1)).alias("records"))
+    _write_batch(parts, out_dir, "parts", batch_id)
+    _land(with_arrival_day(batch).select("rec_id", "arrival_day"), f"{out_dir}/landed", batch_id)
+
+
 def roll_up_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     """Adds one micro-batch to the tables that ``run_daily_rollup`` describes."""
-    batch = first_deliveries(batch, batch_id, f"{out_dir}/landed").persist()
+    landed = landed_before(batch, batch_id, f"{out_dir}/landed")
+    batch = first_deliveries(with_arrival_day(batch), landed).persist()
     with_reason = FD.with_reason(batch)
     _write_batch(with_reason.filter(F.col("reason").isNotNull()).select("rec_id", "reason"), out_dir, "quarantine", batch_id)
     valid = daily_counted(with_reason.filter(F.col("reason").isNull()).drop("reason"))
@@ -179,16 +203,10 @@ def run_project_hourly(
     they end: a valid record counts only if it arrives before ``hour + 49h``."""
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = first_deliveries(batch, batch_id, f"{out_dir}/landed").persist()
-        valid = FD.clean(batch).withColumn("project", FD.normalised_project())
-        on_time = F.col("loaded_at") < F.col("hour") + F.expr("INTERVAL 49 HOURS")
-        _write_batch(valid.filter(~on_time), out_dir, "late", batch_id)
-        parts = valid.filter(on_time).groupBy("project", "hour").agg(
-            F.sum("views").alias("views"), F.count(F.lit(1)).alias("records")
-        )
-        _write_batch(parts, out_dir, "parts", batch_id)
-        _land(batch.select("rec_id", "arrival_day"), f"{out_dir}/landed", batch_id)
-        batch.unpersist()
+        landed = landed_before(batch, batch_id, f"{out_dir}/landed")
+        valid = FD.clean(with_arrival_day(batch)).withColumn("project", FD.normalised_project())
+        valid = valid.withColumn("on_time", F.col("loaded_at") < F.col("hour") + F.expr("INTERVAL 49 HOURS"))
+        _roll_up(batch, valid, ["project", "hour"], batch_id, out_dir, landed)
 
     stream = read_feed_stream(spark, source_dir, max_files_per_trigger)
     return _run(stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint_dir), interval)
