@@ -75,6 +75,7 @@ def test_landed_files_do_not_grow_with_the_days(spark, small_dir, tmp_path):
 
 @pytest.mark.parametrize("job, read, keys, limit", [
     (S.run_project_hourly, S.project_hourly_table, ["project", "hour"], "hour + interval 49 hours"),
+    (S.run_daily_rollup, S.daily_table, ["project", "title", "day"], "timestampadd(day, 3, cast(day as timestamp_ntz))"),
 ])
 def test_roll_ups_hold_no_batch_in_memory(spark, small_dir, tmp_path, monkeypatch, job, read, keys, limit):
     """Redelivered records, in the same micro-batch or a later one, count once without a cached copy of the batch."""

@@ -143,17 +143,11 @@ def _roll_up(batch: DataFrame, valid: DataFrame, keys: list[str], batch_id: int,
 def roll_up_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     """Adds one micro-batch to the tables that ``run_daily_rollup`` describes."""
     landed = landed_before(batch, batch_id, f"{out_dir}/landed")
-    batch = first_deliveries(with_arrival_day(batch), landed).persist()
-    with_reason = FD.with_reason(batch)
-    _write_batch(with_reason.filter(F.col("reason").isNotNull()).select("rec_id", "reason"), out_dir, "quarantine", batch_id)
+    with_reason = FD.with_reason(with_arrival_day(batch))
+    invalid = first_deliveries(with_reason.filter(F.col("reason").isNotNull()).select("arrival_day", "rec_id", "reason"), landed)
+    _write_batch(invalid.select("rec_id", "reason"), out_dir, "quarantine", batch_id)
     valid = daily_counted(with_reason.filter(F.col("reason").isNull()).drop("reason"))
-    _write_batch(valid.filter(~F.col("on_time")).drop("on_time"), out_dir, "late", batch_id)
-    parts = valid.filter(F.col("on_time")).groupBy("project", "title", "day").agg(
-        F.sum("views").alias("views"), F.count(F.lit(1)).alias("records")
-    )
-    _write_batch(parts, out_dir, "parts", batch_id)
-    _land(batch.select("rec_id", "arrival_day"), f"{out_dir}/landed", batch_id)
-    batch.unpersist()
+    _roll_up(batch, valid, ["project", "title", "day"], batch_id, out_dir, landed)
 
 
 def run_daily_rollup(
