@@ -95,3 +95,13 @@ def test_roll_ups_hold_no_batch_in_memory(spark, small_dir, tmp_path, monkeypatc
     assert {tuple(r) for r in found} == {(*r[:-2], r["sum(views)"], r["count(rec_id)"]) for r in expected}
     late = spark.read.parquet(f"{out}/late")
     assert late.count() == late.select("rec_id").distinct().count() == valid.count() - sum(r["records"] for r in found) > 0
+
+
+def test_first_deliveries_do_not_aggregate_every_column(spark, capsys):
+    rows = spark.range(20).selectExpr("id % 8 rec_id", "concat('t', id % 8) title", "date'2016-01-05' arrival_day")
+    landed = spark.range(3).selectExpr("date'2016-01-05' arrival_day", "id rec_id")
+    found = S.first_deliveries(rows, landed)
+    assert sorted((r.rec_id, r.title) for r in found.collect()) == [(n, f"t{n}") for n in range(3, 8)]
+    capsys.readouterr()
+    found.explain()
+    assert "Aggregate" not in capsys.readouterr().out

@@ -19,7 +19,7 @@ records are written aside and counted, never silently lost.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -69,7 +69,9 @@ def landed_before(batch: DataFrame, batch_id: int, landed_dir: str) -> DataFrame
 
 def first_deliveries(rows: DataFrame, landed: DataFrame | None) -> DataFrame:
     """Each record of ``rows`` once, unless it is among those ``landed`` before; ``rows`` has its ``arrival_day``."""
-    rows = rows.dropDuplicates(["rec_id"])
+    # Copies are equal, so numbering them is enough; an aggregation would carry every column as a running value.
+    copy = F.row_number().over(Window.partitionBy("rec_id").orderBy("rec_id"))
+    rows = rows.withColumn("copy", copy).filter("copy = 1").drop("copy")
     return rows if landed is None else rows.join(landed, ["arrival_day", "rec_id"], "left_anti")
 
 
